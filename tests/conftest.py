@@ -23,10 +23,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", app="hydrospark-tests", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="hydrospark-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir"):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hydrospark-test-ckpt-"))
     yield s
     s.stop()
 
