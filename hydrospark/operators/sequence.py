@@ -88,19 +88,25 @@ def with_running_sum(df: DataFrame, keys: Sequence[str], ts: str, exprs: dict[st
 
 def with_last_known(df: DataFrame, keys: Sequence[str], ts: str, value: str,
                     chunk_seconds: int = DAY_SECONDS, forward: bool = True,
-                    prefix: str | None = None) -> DataFrame:
+                    prefix: str | None = None, chunk: Column | None = None,
+                    tiebreak: str | None = None) -> DataFrame:
     """Nearest row at or before (``forward``) or at or after the current one whose
     ``value`` is not NULL: adds ``<prefix>ts`` and ``<prefix>value``.
 
+    ``ts`` may be any orderable column; ``chunk`` then gives a monotone chunk
+    id (for example a value bin) in place of the time chunk. Rows that tie on
+    ``ts`` are ordered by ``tiebreak`` ascending in both directions.
     Looking ahead uses a descending window so each frame starts at the
     partition edge and is computed incrementally.
     """
     keys = list(keys)
     prefix = prefix or ("known_before_" if forward else "known_after_")
-    d = _with_chunk(df, ts, chunk_seconds)
+    d = df.withColumn(_CHUNK, chunk) if chunk is not None else _with_chunk(df, ts, chunk_seconds)
     known = F.when(F.col(value).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(value).alias("v")))
-    order = F.col(ts).asc() if forward else F.col(ts).desc()
-    w = (Window.partitionBy(*keys, _CHUNK).orderBy(order)
+    order = [F.col(ts).asc() if forward else F.col(ts).desc()]
+    if tiebreak:
+        order.append(F.col(tiebreak).asc())
+    w = (Window.partitionBy(*keys, _CHUNK).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_k", known).withColumn("_local", F.last("_k", ignorenulls=True).over(w))
     pick = F.max_by if forward else F.min_by
