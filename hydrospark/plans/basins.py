@@ -132,8 +132,9 @@ def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def lagged_correlation(spark: SparkSession, data_dir: str, lags=(0, 30, 60, 90)) -> DataFrame:
     """Correlation of rain at row i with streamflow at row i + lag, per basin."""
     b = basin_days(spark, data_dir)
+    b = b.select("basin_id", "prcp_mm", *[F.lead("streamflow_cfs", k).over(_w()).alias(f"_y{k}") for k in lags])
     x = b.select("basin_id", "prcp_mm", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("lag"), F.lead("streamflow_cfs", k).over(_w()).alias("y")) for k in lags]))
+        F.struct(F.lit(k).alias("lag"), F.col(f"_y{k}").alias("y")) for k in lags]))
         .alias("l")).select("basin_id", "prcp_mm", "l.lag", "l.y")
     x = x.filter(F.col("prcp_mm").isNotNull() & F.col("y").isNotNull())
     den = F.sqrt(F.var_pop("prcp_mm") * F.var_pop("y"))
@@ -157,13 +158,16 @@ def rolling_stats(spark: SparkSession, data_dir: str, windows=(3, 7, 30)) -> Dat
     """Trailing sum, mean and sample std of flow over n rows, NULL unless all n
     rows exist and hold a value."""
     b = basin_days(spark, data_dir)
-    outs = []
+    cols = []
     for n in windows:
         fr = _w().rowsBetween(1 - n, 0)
         ok = F.count("streamflow_cfs").over(fr) == n
-        outs.append(F.struct(F.lit(n).alias("n"), F.when(ok, F.sum("streamflow_cfs").over(fr)).alias("sum"),
-                             F.when(ok, F.avg("streamflow_cfs").over(fr)).alias("mean"),
-                             F.when(ok, F.stddev_samp("streamflow_cfs").over(fr)).alias("std")))
+        cols += [F.when(ok, F.sum("streamflow_cfs").over(fr)).alias(f"_s{n}"),
+                 F.when(ok, F.avg("streamflow_cfs").over(fr)).alias(f"_m{n}"),
+                 F.when(ok, F.stddev_samp("streamflow_cfs").over(fr)).alias(f"_d{n}")]
+    b = b.select("basin_id", "date", *cols)
+    outs = [F.struct(F.lit(n).alias("n"), F.col(f"_s{n}").alias("sum"), F.col(f"_m{n}").alias("mean"),
+                     F.col(f"_d{n}").alias("std")) for n in windows]
     x = b.select("basin_id", "date", F.explode(F.array(*outs)).alias("r"))
     return x.select("basin_id", "date", F.col("r.n").cast("int").alias("n"), "r.sum", "r.mean", "r.std")
 

@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", app: str = "hydrospark",
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.sql.session.timeZone", UTC)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
