@@ -62,3 +62,25 @@ events AS (
          epoch(max(datetime) + INTERVAL 15 MINUTE - min(datetime)) / 3600.0 AS duration_hours
   FROM numbered WHERE above GROUP BY site_id, level, thr, event_no
 )"""
+
+
+def _poly_sql(r: str, coefs) -> str:
+    acc = repr(coefs[0])
+    for c in coefs[1:]:
+        acc = f"({acc}) * ({r}) + {c!r}"
+    return acc
+
+
+def inverse_normal_sql(p: str) -> str:
+    """DuckDB expression of the standard normal quantile of ``p`` (Wichura's AS 241)."""
+    from hydrospark.functions import columns as c
+    q = f"(({p}) - 0.5)"
+    rc = f"(0.180625 - {q} * {q})"
+    central = f"({q} * ({_poly_sql(rc, c._AS241_A)}) / ({_poly_sql(rc, c._AS241_B)}))"
+    r = f"sqrt(-ln(CASE WHEN {q} <= 0 THEN ({p}) ELSE 1 - ({p}) END))"
+    near = f"(({_poly_sql(r + ' - 1.6', c._AS241_C)}) / ({_poly_sql(r + ' - 1.6', c._AS241_D)}))"
+    far = f"(({_poly_sql(r + ' - 5.0', c._AS241_E)}) / ({_poly_sql(r + ' - 5.0', c._AS241_F)}))"
+    tail = f"(CASE WHEN {r} <= 5.0 THEN {near} ELSE {far} END)"
+    return (f"(CASE WHEN ({p}) IS NULL OR ({p}) <= 0 OR ({p}) >= 1 THEN NULL "
+            f"WHEN abs({q}) <= 0.425 THEN {central} "
+            f"WHEN {q} < 0 THEN -{tail} ELSE {tail} END)")
