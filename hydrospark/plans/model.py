@@ -360,3 +360,42 @@ q AS (
 SELECT feature_id, source_path, CAST(pit AS TIMESTAMPTZ) AS path_init_time, path_lead,
        coalesce(CAST(pit AS TIMESTAMPTZ) = init_time AND path_lead = lead_time_hours, false) AS consistent
 FROM q"""
+
+
+# --- dataset choice -------------------------------------------------------------------------
+
+def model_catalog(model: DataFrame) -> DataFrame:
+    """Catalogued datasets of the model archive: one per product (data_type)
+    and calendar year of valid time, plus one per product for the whole
+    archive, each with its valid-time span and row count.
+
+    The catalog has at most (products x years + products) rows, a bound set
+    by the archive span rather than by its size.
+    """
+    yearly = (model.groupBy("data_type", F.year("valid_time").alias("year"))
+              .agg(F.min("valid_time").alias("start_time"), F.max("valid_time").alias("end_time"),
+                   F.count("*").alias("rows"))
+              .select(F.concat_ws("_", "data_type", F.col("year").cast("string")).alias("dataset"),
+                      "start_time", "end_time", "rows"))
+    whole = (model.groupBy("data_type").agg(F.min("valid_time").alias("start_time"),
+                                            F.max("valid_time").alias("end_time"), F.count("*").alias("rows"))
+             .select(F.concat("data_type", F.lit("_all")).alias("dataset"), "start_time", "end_time", "rows"))
+    return yearly.unionByName(whole)
+
+
+def covering_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each padded major-flood request window, the catalogued model dataset
+    with the fewest rows whose span contains the whole window (NULL if none)."""
+    from hydrospark.plans.floods import prediction_requests
+    t = Tables(spark, data_dir)
+    cat = model_catalog(t.model_flow)
+    req = prediction_requests(spark, data_dir)
+    # The catalog's size is bounded by products and years (see model_catalog), so it broadcasts.
+    j = req.join(F.broadcast(cat), (F.col("start_time") <= F.col("request_start"))
+                 & (F.col("end_time") >= F.col("request_end")), "left")
+    best = j.groupBy("site_id", "event_start", "event_end", "request_start", "request_end").agg(
+        F.min_by(F.struct("dataset", "start_time", "end_time", "rows"),
+                 F.struct("rows", "dataset")).alias("b"))
+    return best.select("site_id", "event_start", "request_start", "request_end", "b.dataset",
+                       F.col("b.start_time").alias("dataset_start"), F.col("b.end_time").alias("dataset_end"),
+                       F.col("b.rows").alias("dataset_rows"))
