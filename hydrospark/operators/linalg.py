@@ -70,3 +70,32 @@ def linear_expr(cols: Sequence[str], coefs: Sequence[float], intercept: float =
     for c, b in zip(cols, coefs):
         e = e + F.lit(float(b)) * F.col(c)
     return e
+
+
+def multi_least_squares(df: DataFrame, features: Sequence[str], targets: Sequence[str],
+                        ridge: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
+    """Intercepts (t,) and slopes (p, t) of one ridge fit per target, all from
+    a single Gram aggregate pass over ``df``."""
+    p = len(features)
+    aggs = [F.count("*").alias("n")]
+    aggs += [F.sum(c).alias(f"s{i}") for i, c in enumerate(features)]
+    aggs += [F.sum(y).alias(f"y{j}") for j, y in enumerate(targets)]
+    aggs += [F.sum(F.col(a) * F.col(b)).alias(f"g{i}_{j}")
+             for i, a in enumerate(features) for j, b in enumerate(features) if j >= i]
+    aggs += [F.sum(F.col(a) * F.col(y)).alias(f"t{i}_{j}") for i, a in enumerate(features)
+             for j, y in enumerate(targets)]
+    r = df.agg(*aggs).first().asDict()
+    n = int(r["n"])
+    if n == 0:
+        raise ValueError("no rows to fit")
+    mu = np.array([r[f"s{i}"] for i in range(p)], dtype=float) / n
+    my = np.array([r[f"y{j}"] for j in range(len(targets))], dtype=float) / n
+    g = np.zeros((p, p))
+    for i in range(p):
+        for j in range(i, p):
+            g[i, j] = g[j, i] = r[f"g{i}_{j}"]
+    xty = np.array([[r[f"t{i}_{j}"] for j in range(len(targets))] for i in range(p)], dtype=float)
+    sxx = g - n * np.outer(mu, mu)
+    sxy = xty - n * np.outer(mu, my)
+    b = np.linalg.solve(sxx + ridge * n * np.eye(p), sxy)
+    return my - mu @ b, b
