@@ -102,7 +102,7 @@ inc AS (
 ),
 th AS (
   SELECT g.*, list_filter([action_stage_ft, minor_flood_stage_ft, moderate_flood_stage_ft,
-                            major_flood_stage_ft], x -> x IS NOT NULL) AS nn
+                            major_flood_stage_ft], lambda x: x IS NOT NULL) AS nn
   FROM gauge_sites g WHERE site_id IN (SELECT site_id FROM inc)
 )
 SELECT site_id, site_name, site_type,
