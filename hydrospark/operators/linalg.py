@@ -72,30 +72,37 @@ def linear_expr(cols: Sequence[str], coefs: Sequence[float], intercept: float =
     return e
 
 
+def centred_gram(df: DataFrame, features: Sequence[str], targets: Sequence[str]) -> dict:
+    """n, means and centred cross products of features and targets, computed
+    in the JVM: MLlib's correlation (a tree aggregate of the Gramian) and
+    column summaries, two passes for any number of columns. Constant columns
+    have zero cross products."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation, Summarizer
+
+    cols = list(features) + list(targets)
+    v = VectorAssembler(inputCols=cols, outputCol="_v").transform(df.select(*cols)).select("_v")
+    st = v.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("s")).first()["s"]
+    n = int(st["count"])
+    if n < 2:
+        raise ValueError("too few rows to fit")
+    mean = st["mean"].toArray()
+    sd = np.sqrt(np.maximum(st["variance"].toArray(), 0.0))
+    corr = Correlation.corr(v, "_v").first()[0].toArray()
+    corr = np.nan_to_num(corr, nan=0.0)
+    cov = corr * np.outer(sd, sd)
+    p = len(features)
+    return {"n": n, "mean": mean, "sxx": (n - 1) * cov[:p, :p], "sxy": (n - 1) * cov[:p, p:]}
+
+
+def solve_ridge(g: dict, p: int, ridge: float) -> tuple[np.ndarray, np.ndarray]:
+    """Intercepts and slopes minimizing SSE / (2n) + ridge / 2 * |slopes|^2 per target."""
+    n = g["n"]
+    b = np.linalg.solve(g["sxx"] + ridge * n * np.eye(p), g["sxy"])
+    return g["mean"][p:] - g["mean"][:p] @ b, b
+
+
 def multi_least_squares(df: DataFrame, features: Sequence[str], targets: Sequence[str],
                         ridge: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
-    """Intercepts (t,) and slopes (p, t) of one ridge fit per target, all from
-    a single Gram aggregate pass over ``df``."""
-    p = len(features)
-    aggs = [F.count("*").alias("n")]
-    aggs += [F.sum(c).alias(f"s{i}") for i, c in enumerate(features)]
-    aggs += [F.sum(y).alias(f"y{j}") for j, y in enumerate(targets)]
-    aggs += [F.sum(F.col(a) * F.col(b)).alias(f"g{i}_{j}")
-             for i, a in enumerate(features) for j, b in enumerate(features) if j >= i]
-    aggs += [F.sum(F.col(a) * F.col(y)).alias(f"t{i}_{j}") for i, a in enumerate(features)
-             for j, y in enumerate(targets)]
-    r = df.agg(*aggs).first().asDict()
-    n = int(r["n"])
-    if n == 0:
-        raise ValueError("no rows to fit")
-    mu = np.array([r[f"s{i}"] for i in range(p)], dtype=float) / n
-    my = np.array([r[f"y{j}"] for j in range(len(targets))], dtype=float) / n
-    g = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            g[i, j] = g[j, i] = r[f"g{i}_{j}"]
-    xty = np.array([[r[f"t{i}_{j}"] for j in range(len(targets))] for i in range(p)], dtype=float)
-    sxx = g - n * np.outer(mu, mu)
-    sxy = xty - n * np.outer(mu, my)
-    b = np.linalg.solve(sxx + ridge * n * np.eye(p), sxy)
-    return my - mu @ b, b
+    """Intercepts (t,) and slopes (p, t) of one ridge fit per target from one centred Gram."""
+    return solve_ridge(centred_gram(df, features, targets), len(features), ridge)

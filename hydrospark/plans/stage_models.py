@@ -5,9 +5,10 @@ event skill, a seeded hyperparameter search and permutation importance.
 Training windows come from the complete hourly grid (one row per site and
 hour) through row lags and leads, so a site's window partition is bounded by
 the hours of its record. The windows are written once per job to the
-checkpoint folder; each lead is fitted by MLlib's normal-equation solver,
-one JVM pass over the training rows whose p x p result alone reaches the
-driver, so training cost grows linearly with the windows. Splits are
+checkpoint folder. All leads (and all ridge strengths of a search) are solved
+from one centred Gram of the training rows, computed in the JVM in two passes;
+only the p x p result reaches the driver, so training cost grows linearly
+with the windows. Splits are
 chronological per site: the first 70 percent of a site's hours train, the
 rest validate or receive forecasts.
 """
@@ -17,14 +18,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrospark.functions.columns import epoch_micros
 from hydrospark.operators import flood as flood_ops
-from hydrospark.operators.linalg import linear_expr
+from hydrospark.operators.linalg import centred_gram, linear_expr, solve_ridge
 from hydrospark.operators.observations import stage_series
 from hydrospark.plans.gridfill import hourly_stage_flow
 from hydrospark.sources.tables import Tables
@@ -63,21 +62,17 @@ def _complete(cols: list[str]):
     return ok
 
 
-def fit_window_model(windows: DataFrame, lookback: int, horizon: int, ridge: float = 1e-6):
-    """Intercepts (horizon,) and slopes (features, horizon): one ridge least-squares fit per lead on
-    the training hours, each solved by MLlib's normal-equation solver (one JVM pass over the rows)."""
+def training_gram(windows: DataFrame, lookback: int, horizon: int) -> dict:
+    """Centred Gram of the training hours (first 70 percent of each site) with complete windows."""
     feats, targs = feature_names(lookback), target_names(horizon)
     train = windows.filter((F.col("frac") <= 0.7) & _complete(feats + targs))
-    x = VectorAssembler(inputCols=feats, outputCol="_x").transform(train).select("_x", *targs)
-    if x.limit(len(feats) + 2).count() < 2:
-        raise ValueError("too few training windows")
-    b0, b = [], []
-    for t in targs:
-        m = LinearRegression(featuresCol="_x", labelCol=t, solver="normal", regParam=ridge, elasticNetParam=0.0,
-                             standardization=False).fit(x)
-        b0.append(m.intercept)
-        b.append(m.coefficients.toArray())
-    return np.array(b0), np.column_stack(b)
+    return centred_gram(train, feats, targs)
+
+
+def fit_window_model(windows: DataFrame, lookback: int, horizon: int, ridge: float = 1e-6):
+    """Intercepts (horizon,) and slopes (features, horizon): a ridge least-squares fit per lead,
+    all leads solved from one Gram of the training windows."""
+    return solve_ridge(training_gram(windows, lookback, horizon), 2 * lookback, ridge)
 
 
 def _predictions(df: DataFrame, lookback: int, intercepts, slopes) -> list:
@@ -157,23 +152,34 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 8, s
     """Seeded random search over lookback (6, 12 or 24 hours) and ridge
     strength (log-uniform 1e-6 to 1): each trial trains on the first 70
     percent of every site's hours and is scored by mean squared error over
-    all leads on the next 15 percent; the lowest loss is flagged best."""
+    all leads on the next 15 percent; the lowest loss is flagged best.
+
+    One Gram per distinct lookback serves all its trials, and every trial's
+    validation loss comes from a single aggregation pass.
+    """
     rng = np.random.default_rng(seed)
     settings = [(int(rng.choice([6, 12, 24])), float(10 ** rng.uniform(-6, 0))) for _ in range(trials)]
-    w = lagged_windows(spark, data_dir, max(s[0] for s in settings), horizon).checkpoint()
+    widest = max(s[0] for s in settings)
+    w = lagged_windows(spark, data_dir, widest, horizon).checkpoint()
     targs = target_names(horizon)
-    rows = []
-    for i, (lookback, ridge) in enumerate(settings, 1):
-        feats = feature_names(lookback)
+    grams = {}
+    for lookback in sorted({s[0] for s in settings}):
         try:
-            b0, b = fit_window_model(w, lookback, horizon, ridge)
-        except (ValueError, np.linalg.LinAlgError):
-            rows.append((i, lookback, ridge, None))
+            grams[lookback] = training_gram(w, lookback, horizon)
+        except ValueError:
+            grams[lookback] = None
+    losses = []
+    for i, (lookback, ridge) in enumerate(settings, 1):
+        g = grams[lookback]
+        if g is None:
             continue
-        val = w.filter((F.col("frac") > 0.7) & (F.col("frac") <= 0.85) & _complete(feats + targs))
+        b0, b = solve_ridge(g, 2 * lookback, ridge)
         se = [(p - F.col(t)) ** 2 for p, t in zip(_predictions(w, lookback, b0, b), targs)]
-        loss = val.agg(F.avg(sum(se[1:], se[0]) / len(se)).alias("l")).first()["l"]
-        rows.append((i, lookback, ridge, loss))
+        losses.append(F.avg(F.when(_complete(feature_names(lookback)), sum(se[1:], se[0]) / len(se)))
+                      .alias(f"t{i}"))
+    val = w.filter((F.col("frac") > 0.7) & (F.col("frac") <= 0.85) & _complete(targs))
+    got = val.agg(*losses).first().asDict() if losses else {}
+    rows = [(i, lb, r, got.get(f"t{i}")) for i, (lb, r) in enumerate(settings, 1)]
     out = spark.createDataFrame(rows, "trial int, lookback int, ridge double, val_loss double")
     best = min((r for r in rows if r[3] is not None), key=lambda r: r[3], default=None)
     return out.withColumn("best", F.col("trial") == F.lit(best[0] if best else -1))

@@ -165,3 +165,17 @@ def test_adf_separates_random_walk_from_noise():
     e = rng.normal(size=300)
     assert ts.adf_test(e)["p_value"] < 0.01
     assert ts.adf_test(np.cumsum(e))["p_value"] > 0.05
+
+
+def test_centred_gram_fit_matches_numpy(spark):
+    from hydrospark.operators.linalg import multi_least_squares
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(80, 4))
+    X[:, 3] = 2.0  # a constant column has no cross products
+    Y = np.column_stack([X[:, :3] @ [1.0, -1.0, 0.5] + 2, X[:, :3] @ [0.2, 0.0, 3.0] - 1])
+    rows = [tuple(map(float, r)) + tuple(map(float, t)) for r, t in zip(X, Y)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, k double, y1 double, y2 double")
+    b0, b = multi_least_squares(df, ["a", "b", "c", "k"], ["y1", "y2"], ridge=0.0 + 1e-12)
+    for j in range(2):
+        ref = np.linalg.lstsq(np.column_stack([np.ones(80), X[:, :3]]), Y[:, j], rcond=None)[0]
+        assert np.allclose([b0[j], *b[:3, j]], ref, atol=1e-6) and abs(b[3, j]) < 1e-6
