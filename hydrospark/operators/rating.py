@@ -10,7 +10,7 @@ many rows lands in one task; the result joins back on (site, flow).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark.operators.sequence import with_last_known
@@ -71,3 +71,38 @@ def rate_flows(flows: DataFrame, curves: DataFrame, flow_col: str = "flow_cfs")
                .when(F.col("x") > F.col("q_max"), F.col("stage_at_max")).otherwise(stage))
     return s.select("site_id", F.col("x").alias(flow_col), stage.alias("stage"),
                     clipped.alias("stage_clipped"), rng.alias("range"))
+
+
+def curve_segments(curves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Segments between consecutive knots of each usable curve, keyed by every
+    discharge bin they cover, and the per-site curve ends.
+
+    A flow then finds its segment with an equi-join on (site_id, bin) and one
+    range test, which works for streams as a stream-static join. A segment is
+    half-open [q0, q1), except the last, which also holds the top discharge.
+    """
+    knots, ends = knot_table(curves)
+    usable = ends.filter("usable")
+    w = Window.partitionBy("site_id").orderBy("q")
+    seg = knots.join(usable.select("site_id", "q_max"), "site_id").select(
+        "site_id", "q_max", F.col("q").alias("q0"), F.col("stage").alias("s0"),
+        F.lead("q").over(w).alias("q1"), F.lead("stage").over(w).alias("s1"))
+    seg = seg.filter(F.col("q1").isNotNull())
+    seg = seg.select("*", F.explode(F.sequence(_bin("q0"), _bin("q1"))).alias("bin"))
+    return seg, usable.select("site_id", "q_min", "q_max", "stage_at_min", "stage_at_max")
+
+
+def rate_by_segments(flows: DataFrame, segments: DataFrame, ends: DataFrame, flow_col: str = "flow_cfs") -> DataFrame:
+    """Adds ``stage`` (NULL outside the curve) and ``stage_clipped`` (held at the
+    curve ends) for rows whose site has a usable curve; no window or
+    aggregation, so it also runs on streams."""
+    x = F.col(flow_col)
+    j = flows.join(ends, "site_id")
+    j = j.withColumn("_xc", F.least(F.greatest(x, F.col("q_min")), F.col("q_max")))
+    s = segments.select("site_id", "bin", "q0", "q1", "s0", "s1", F.col("q_max").alias("_top"))
+    j = j.withColumn("bin", F.floor(F.log10(F.col("_xc") + F.lit(1.0)) * 64).cast("long")).join(s, ["site_id", "bin"])
+    inside = (F.col("_xc") >= F.col("q0")) & ((F.col("_xc") < F.col("q1")) | (F.col("q1") == F.col("_top")))
+    j = j.filter(inside)
+    st = F.col("s0") + (F.col("s1") - F.col("s0")) * (F.col("_xc") - F.col("q0")) / (F.col("q1") - F.col("q0"))
+    within = (x >= F.col("q_min")) & (x <= F.col("q_max"))
+    return j.select(*flows.columns, F.when(within, st).alias("stage"), st.alias("stage_clipped"))

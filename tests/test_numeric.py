@@ -179,3 +179,20 @@ def test_centred_gram_fit_matches_numpy(spark):
     for j in range(2):
         ref = np.linalg.lstsq(np.column_stack([np.ones(80), X[:, :3]]), Y[:, j], rcond=None)[0]
         assert np.allclose([b0[j], *b[:3, j]], ref, atol=1e-6) and abs(b[3, j]) < 1e-6
+
+
+def test_segment_rating_matches_numpy(spark):
+    curve = [("s1", 1.0, 0.0), ("s1", 2.0, 10.0), ("s1", 2.5, 10.0), ("s1", 4.0, 100.0), ("s1", 6.0, 1000.0),
+             ("s2", 1.0, 5.0)]  # s2 has a single discharge: no usable curve
+    from hydrospark.operators.rating import curve_segments, rate_by_segments
+    c = spark.createDataFrame(curve, "site_id string, stage double, discharge double")
+    seg, ends = curve_segments(c)
+    flows = [-1.0, 0.0, 5.0, 10.0, 55.0, 100.0, 999.0, 1000.0, 5000.0]
+    f = spark.createDataFrame([("s1", q) for q in flows] + [("s2", 5.0)], "site_id string, flow_cfs double")
+    got = {r.flow_cfs: (r.stage, r.stage_clipped) for r in rate_by_segments(f, seg, ends).collect()}
+    qs, ss = [0.0, 10.0, 100.0, 1000.0], [1.0, 2.5, 4.0, 6.0]  # highest stage kept for discharge 10
+    assert set(got) == set(flows)
+    for q in flows:
+        want = float(np.interp(q, qs, ss))
+        assert math.isclose(got[q][1], want, rel_tol=1e-12)
+        assert (got[q][0] is None) == (q < 0 or q > 1000)
