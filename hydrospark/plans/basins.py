@@ -119,7 +119,7 @@ def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
     r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     a = a.select("basin_id", "n", slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"),
-                 F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"), "sxx", "syy")
+                 F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r"), "sxx", "syy")
     se = F.when(F.col("sxx") > 0, F.sqrt(F.greatest(1 - F.col("r") ** 2, F.lit(0.0)) * F.col("syy")
                                          / F.col("sxx") / (F.col("n") - 2)))
     a = a.withColumn("stderr", se)

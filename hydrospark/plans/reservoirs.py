@@ -319,7 +319,8 @@ def operating_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- adaptive release and summary ------------------------------------------------------------
 
 def _clip(c: Column, lo: float, hi: float) -> Column:
-    return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
+    # greatest and least skip NULLs, so a NULL input must stay NULL explicitly.
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
 
 
 def _knots(factors: DataFrame, kind: str, prefix: str) -> DataFrame:
