@@ -278,3 +278,27 @@ def write_fitted_scaler(spark: SparkSession, data_dir: str, out_dir: str) -> int
     path = os.path.join(out_dir, "scaler_stats")
     fitted_scaler_stats(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).count()
+
+
+def basin_training_set(spark: SparkSession, data_dir: str, lookback: int = 30) -> DataFrame:
+    """Training samples for a daily basin model: for each complete day with
+    ``lookback`` complete days before it, the window of rain, temperatures
+    and flow (oldest first), the basin's static attributes (median-imputed,
+    standardized) and the day's flow as the target."""
+    from hydrospark.plans.attributes import ATTRS, _standard_features
+
+    b = basin_days(spark, data_dir)
+    dyn = ["prcp_mm", "tmax_c", "tmin_c", "streamflow_cfs"]
+    ok = F.lit(True)
+    for c in dyn:
+        ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
+    w = _w()
+    fr = w.rowsBetween(-lookback, -1)
+    x = b.select("basin_id", "date", F.col("streamflow_cfs").alias("target"), ok.cast("int").alias("_ok"),
+                 F.collect_list(F.array(*[F.col(c) for c in dyn])).over(fr).alias("window"),
+                 F.sum(ok.cast("int")).over(fr).alias("_wok"),
+                 F.lag("date", lookback).over(w).alias("_first"))
+    x = x.filter((F.col("_ok") == 1) & (F.col("_wok") == lookback)
+                 & (F.datediff("date", "_first") == lookback))
+    static = _standard_features(spark, data_dir).select("basin_id", F.array(*ATTRS).alias("static"))
+    return x.join(static, "basin_id").select("basin_id", "date", "window", "static", "target")

@@ -145,3 +145,14 @@ SELECT site_id, start_time AS event_start, end_time AS event_end,
             THEN end_time + INTERVAL 3 DAY
             ELSE date_trunc('day', end_time + INTERVAL 3 DAY) + INTERVAL 1 DAY END AS request_end
 FROM events WHERE level = 'major'"""
+
+
+def longest_flood_events(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` longest flood events per site and level (earlier first on
+    ties) with their rank, for picking events to study or forecast."""
+    from hydrospark.operators.frames import rank_events
+
+    t = Tables(spark, data_dir)
+    ev = flood_ops.flood_events(stage_series(t.readings), t.gauge_sites)
+    return rank_events(ev, k).select("site_id", "level", "rank", "start_time", "end_time", "duration_hours",
+                                     "peak_ft")

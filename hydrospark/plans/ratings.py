@@ -109,3 +109,25 @@ kv AS (
   FROM m
 )
 SELECT file_id, key, arg_max(value, pos) AS value FROM kv WHERE key <> '' GROUP BY file_id, key"""
+
+
+def stage_to_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discharge for every deduplicated stage reading through the inverse of
+    its site's newest exsa curve (knots ordered by stage, the largest
+    discharge kept for a repeated stage), beside the observed discharge at the
+    same time when there is one. Stages outside the curve get NULL
+    ``rated_cfs`` and the end value in ``rated_clipped_cfs``."""
+    from hydrospark.functions.columns import DISCHARGE, STAGE
+    from hydrospark.operators.observations import valid_series
+    from hydrospark.operators.rating import curve_segments, rate_by_segments
+
+    t = Tables(spark, data_dir)
+    curves = latest_curves(t.rating_files)
+    inverse = curves.select("site_id", F.col("discharge").alias("stage"), F.col("stage").alias("discharge"))
+    seg, ends = curve_segments(inverse)
+    st = valid_series(t.readings, STAGE).withColumnRenamed("value", "stage_ft")
+    rated = rate_by_segments(st, seg, ends, flow_col="stage_ft")
+    q = valid_series(t.readings, DISCHARGE).withColumnRenamed("value", "observed_cfs")
+    out = rated.join(q, ["site_id", "datetime"], "left")
+    return out.select("site_id", "datetime", "stage_ft", F.col("stage").alias("rated_cfs"),
+                      F.col("stage_clipped").alias("rated_clipped_cfs"), "observed_cfs")

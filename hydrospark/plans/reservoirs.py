@@ -581,3 +581,20 @@ s AS (SELECT reservoir_id, median(cv) AS cm, quantile_cont(mean_release, 0.25) A
 SELECT m.reservoir_id, m.month, m.mean_release, m.cv, m.cv > s.cm AS high_cv, m.mean_release > s.p75 AS above_p75,
        m.mean_release < s.p25 AS below_p25
 FROM m JOIN s USING (reservoir_id)"""
+
+
+def storage_index_match(spark: SparkSession, data_dir: str, tolerance_days: int = 15) -> DataFrame:
+    """Each month-end storage of a reservoir matched to the nearest monthly
+    inflow-index month (its first day) within ``tolerance_days``, as the
+    adaptive release rules pair storage with the index."""
+    from hydrospark.operators.frames import nearest_join
+
+    t = Tables(spark, data_dir)
+    days = valid_days(t.reservoir_daily, t.reservoir_zones)
+    idx = standardized_index(monthly_means(days, [KEY], "date", "inflow_cfs"), [KEY], [1])
+    idx = idx.select(KEY, F.col("month").cast("timestamp").alias("t"), "ssi")
+    ms = monthly_storage(spark, data_dir).select(KEY, F.col("month_end").cast("timestamp").alias("t"),
+                                                 "mean_storage_af", "pct_full")
+    m = nearest_join(ms, idx, [KEY], "t", tolerance_days * 86_400, ["ssi"])
+    return m.select(KEY, F.to_date("t").alias("month_end"), "mean_storage_af", "pct_full",
+                    F.to_date("matched_time").alias("index_month"), "ssi", index_class("ssi").alias("category"))

@@ -234,3 +234,25 @@ def permutation_importance(spark: SparkSession, data_dir: str, lookback: int = 1
     return imp.groupBy("feature", "lag", "kind").agg(
         F.first(base_mae).alias("baseline_mae"), F.avg("mae").alias("shuffled_mae"),
         F.avg(F.col("mae") - base_mae).alias("mae_increase"), F.stddev_samp("mae").alias("mae_std"))
+
+
+def flood_warnings(spark: SparkSession, data_dir: str, lookback: int = 12, horizon: int = 4) -> DataFrame:
+    """From each site's latest window forecast, the highest flood level any
+    lead reaches, the first lead reaching it and the peak forecast stage;
+    sites whose forecasts stay below action stage get no row."""
+    from hydrospark.operators.flood import THRESHOLD_COLUMNS, stage_category
+
+    t = Tables(spark, data_dir)
+    f = window_stage_forecaster(spark, data_dir, lookback, horizon)
+    f = f.join(t.gauge_sites.select("site_id", *THRESHOLD_COLUMNS), "site_id")
+    rank = F.array_position(F.array(*[F.lit(x) for x in ["Action", "Minor Flood", "Moderate Flood",
+                                                          "Major Flood"]]), stage_category(F.col("forecast")))
+    f = f.withColumn("_r", rank).filter(F.col("_r") > 0)
+    a = f.groupBy("site_id", "issue_time").agg(
+        F.max("_r").cast("int").alias("_top"), F.max("forecast").alias("peak_forecast_ft"),
+        F.min_by("lead", F.struct(-F.col("_r"), F.col("lead"))).alias("first_lead"))
+    names = F.array(*[F.lit(x) for x in ["Action", "Minor Flood", "Moderate Flood", "Major Flood"]])
+    return a.select("site_id", "issue_time", F.element_at(names, F.col("_top")).alias("warning_level"),
+                    F.col("first_lead").cast("int"),
+                    (F.col("issue_time") + F.make_dt_interval(hours=F.col("first_lead"))).alias("first_valid_time"),
+                    "peak_forecast_ft")
