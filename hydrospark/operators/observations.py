@@ -31,9 +31,17 @@ def latest_readings(readings: DataFrame, keys=READING_KEYS, order: str = "arriva
     return kept.withColumn("missing", is_missing("value")).withColumn("clean", clean_value("value"))
 
 
+def latest_values(readings: DataFrame) -> DataFrame:
+    """:func:`latest_readings` over only the key, value and arrival columns, so
+    the scan reads nothing else."""
+    return latest_readings(readings.select(*READING_KEYS, "value", "arrival_id"))
+
+
 def valid_series(readings: DataFrame, parameter: str) -> DataFrame:
     """Deduplicated, non-missing readings of one parameter: (site_id, datetime, value)."""
-    kept = latest_readings(readings.filter(F.col("parameter_code") == parameter))
+    # Only the columns the result needs go into the dedupe, so the scan reads just those.
+    r = readings.filter(F.col("parameter_code") == parameter).select(*READING_KEYS, "value", "arrival_id")
+    kept = latest_readings(r)
     return kept.filter(~F.col("missing")).select("site_id", "datetime", F.col("clean").alias("value"))
 
 

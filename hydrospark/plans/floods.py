@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.functions.columns import DISCHARGE, STAGE, hours_between
 from hydrospark.operators import flood as flood_ops
-from hydrospark.operators.observations import latest_readings, stage_series
+from hydrospark.operators.observations import latest_values, stage_series
 from hydrospark.plans.common_sql import FLOOD_EVENTS as _FLOOD_EVENTS_CTE
 from hydrospark.plans.common_sql import KEPT_READINGS
 from hydrospark.sources.tables import Tables
@@ -40,7 +40,7 @@ def flood_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each deduplicated stage reading with the highest flood level it reaches."""
     t = Tables(spark, data_dir)
-    kept = latest_readings(t.readings.filter(F.col("parameter_code") == STAGE))
+    kept = latest_values(t.readings.filter(F.col("parameter_code") == STAGE))
     sites = t.gauge_sites.select("site_id", *flood_ops.THRESHOLD_COLUMNS)
     j = kept.join(sites, "site_id", "left")
     return j.select("site_id", "datetime", F.col("clean").alias("stage_ft"),
@@ -97,7 +97,7 @@ def flood_wave_propagation(spark: SparkSession, data_dir: str, target: str | Non
         F.col("site_id").alias("target_id"),
         (F.col("start_time") - F.make_dt_interval(F.lit(before_days))).alias("w0"),
         (F.col("end_time") + F.make_dt_interval(F.lit(after_days))).alias("w1"))
-    kept = latest_readings(readings.filter(F.col("parameter_code").isin(DISCHARGE, STAGE)))
+    kept = latest_values(readings.filter(F.col("parameter_code").isin(DISCHARGE, STAGE)))
     kept = kept.filter(~F.col("missing")).join(net, "site_id")
     # ``chosen`` holds at most one row per target, so the range join broadcasts it.
     win = kept.join(F.broadcast(chosen), F.col("datetime").between(F.col("w0"), F.col("w1")))

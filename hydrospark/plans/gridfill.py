@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.functions.columns import DISCHARGE, STAGE, epoch_micros, floor_time, on_grid
 from hydrospark.operators.grid import time_grid
-from hydrospark.operators.observations import latest_readings
+from hydrospark.operators.observations import latest_values
 from hydrospark.operators.sequence import with_last_known
 from hydrospark.sources.tables import Tables
 
@@ -28,7 +28,7 @@ def _on_grid_slots(spark, data_dir, params=None, step=SLOT) -> DataFrame:
     r = Tables(spark, data_dir).readings
     if params:
         r = r.filter(F.col("parameter_code").isin(*params))
-    k = latest_readings(r).filter(on_grid("datetime", step)).select(*KEYS, "datetime", "clean")
+    k = latest_values(r).filter(on_grid("datetime", step)).select(*KEYS, "datetime", "clean")
     bounds = k.groupBy(*KEYS).agg(F.min("datetime").alias("t0"), F.max("datetime").alias("t1"))
     grid = time_grid(bounds, KEYS, "t0", "t1", step)
     return grid.join(k, [*KEYS, "datetime"], "left").withColumnRenamed("clean", "value")
@@ -97,7 +97,7 @@ def _hourly_grid(spark, data_dir, params=None, agg="avg") -> DataFrame:
     r = Tables(spark, data_dir).readings
     if params:
         r = r.filter(F.col("parameter_code").isin(*params))
-    k = latest_readings(r).withColumn("hour", floor_time("datetime", 3600))
+    k = latest_values(r).withColumn("hour", floor_time("datetime", 3600))
     fn = getattr(F, agg)
     hourly = k.groupBy(*KEYS, "hour").agg(fn("clean").alias("value"))
     bounds = hourly.groupBy(*KEYS).agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
@@ -123,7 +123,7 @@ def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_stage_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and hour (complete hourly grid): max stage and max flow."""
     r = Tables(spark, data_dir).readings.filter(F.col("parameter_code").isin(STAGE, DISCHARGE))
-    k = latest_readings(r).withColumn("hour", floor_time("datetime", 3600))
+    k = latest_values(r).withColumn("hour", floor_time("datetime", 3600))
     hourly = (k.groupBy("site_id", "hour")
               .agg(F.max(F.when(F.col("parameter_code") == STAGE, F.col("clean"))).alias("stage"),
                    F.max(F.when(F.col("parameter_code") == DISCHARGE, F.col("clean"))).alias("flow")))
@@ -153,7 +153,7 @@ def supervised_windows(spark: SparkSession, data_dir: str, lookback: int = 24, h
 def persistence_forecast(spark: SparkSession, data_dir: str, horizon: int = 18) -> DataFrame:
     """Repeat each site's last observed hourly stage for the next ``horizon`` hours."""
     r = Tables(spark, data_dir).readings.filter(F.col("parameter_code") == STAGE)
-    k = latest_readings(r).filter(~F.col("missing"))
+    k = latest_values(r).filter(~F.col("missing"))
     hourly = k.groupBy("site_id", floor_time("datetime", 3600).alias("hour")).agg(F.avg("clean").alias("v"))
     last = hourly.groupBy("site_id").agg(F.max_by("v", "hour").alias("forecast"),
                                          F.max("hour").alias("issue_time"))
