@@ -175,3 +175,14 @@ def test_rank_bins_fill_regularize(spark):
                                       "k string, t timestamp, v double")
     reg = fr.regularize(irregular, ["k"], "t").orderBy("t").collect()
     assert [r.t for r in reg] == [ts(0), ts(15), ts(30), ts(45)] and [r.v for r in reg] == [1.0, None, None, 2.0]
+
+
+def test_latest_rows_across_days(spark):
+    from hydrospark.plans.observations import latest_rows
+    # One busy series spread over three days and a short one.
+    rows = [("a", ts(m)) for m in range(0, 3 * 1440, 240)] + [("b", ts(5)), ("b", ts(10))]
+    df = spark.createDataFrame(rows, "k string, datetime timestamp")
+    got = latest_rows(df, ["k"], "datetime", 7).collect()
+    a = sorted((r.datetime for r in got if r.k == "a"), reverse=True)
+    want = sorted((t for k, t in rows if k == "a"), reverse=True)[:7]
+    assert a == want and sum(r.k == "b" for r in got) == 2
