@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -227,10 +228,16 @@ def _split_positions(b: DataFrame) -> DataFrame:
         "_n", F.count("*").over(Window.partitionBy("basin_id")))
 
 
+def _floor_share(n: Column, share: float) -> Column:
+    """floor(share * n) in exact arithmetic (0.7 * 5410 is 3787, not 3786.999...)."""
+    q = Fraction(str(share)).limit_denominator(10_000)
+    return F.floor(n * F.lit(q.numerator) / F.lit(q.denominator))
+
+
 def _fraction_split(train: float = 0.7, test: float = 0.2) -> Column:
     n = F.col("_n")
-    return (F.when(F.col("_pos") <= F.floor(n * train), "train")
-            .when(F.col("_pos") > n - F.floor(n * test), "test").otherwise("validation"))
+    return (F.when(F.col("_pos") <= _floor_share(n, train), "train")
+            .when(F.col("_pos") > n - _floor_share(n, test), "test").otherwise("validation"))
 
 
 def complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,3 +309,176 @@ def basin_training_set(spark: SparkSession, data_dir: str, lookback: int = 30) -
                  & (F.datediff("date", "_first") == lookback))
     static = _standard_features(spark, data_dir).select("basin_id", F.array(*ATTRS).alias("static"))
     return x.join(static, "basin_id").select("basin_id", "date", "window", "static", "target")
+
+
+# Reference SQL (DuckDB) for the basin jobs, used by the test suite.
+
+_DAYS = """
+bd AS (
+  SELECT DISTINCT basin_id, date, prcp_mm, tmax_c, tmin_c,
+         CASE WHEN streamflow_cfs IS NULL OR isnan(streamflow_cfs) OR streamflow_cfs < 0 THEN NULL
+              ELSE streamflow_cfs END AS streamflow_cfs
+  FROM basin_daily
+)"""
+
+CUMULATIVE_RAIN_FRACTION_SQL = f"""WITH {_DAYS.strip()},
+c AS (
+  SELECT basin_id, date, sum(coalesce(prcp_mm, 0)) OVER (PARTITION BY basin_id, year(date) ORDER BY date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_mm,
+         sum(coalesce(prcp_mm, 0)) OVER (PARTITION BY basin_id, year(date)) AS tot
+  FROM bd
+)
+SELECT basin_id, date, cum_mm, CASE WHEN tot <> 0 THEN cum_mm / tot END AS fraction FROM c"""
+
+CLIMATOLOGY_SQL = f"""WITH {_DAYS.strip()},
+l AS (
+  SELECT basin_id, date, 'prcp_mm' AS variable, prcp_mm AS x FROM bd
+  UNION ALL SELECT basin_id, date, 'streamflow_cfs', streamflow_cfs FROM bd
+),
+g AS (
+  SELECT basin_id, variable, 'month' AS "by", month(date) AS period, x FROM l WHERE x IS NOT NULL
+  UNION ALL SELECT basin_id, variable, 'weekday', isodow(date) - 1, x FROM l WHERE x IS NOT NULL
+  UNION ALL SELECT basin_id, variable, 'doy', dayofyear(date), x FROM l WHERE x IS NOT NULL
+)
+SELECT basin_id, variable, "by", CAST(period AS INTEGER) AS period, count(x) AS n, avg(x) AS mean,
+       median(x) AS median, stddev_samp(x) AS std
+FROM g GROUP BY ALL"""
+
+YEAR_MONTH_MATRIX_SQL = f"""WITH {_DAYS.strip()}
+SELECT basin_id, CAST(year(date) AS INTEGER) AS year,
+       {", ".join(f"sum(prcp_mm) FILTER (WHERE month(date) = {m}) AS m{m:02d}" for m in range(1, 13))}
+FROM bd GROUP BY 1, 2"""
+
+COMPLETENESS_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM basin_daily),
+a AS (
+  SELECT basin_id, count(*) FILTER (WHERE date BETWEEN DATE '1980-01-01' AND DATE '2023-12-31'
+           AND prcp_mm IS NOT NULL AND NOT isnan(prcp_mm) AND tmax_c IS NOT NULL AND NOT isnan(tmax_c)
+           AND tmin_c IS NOT NULL AND NOT isnan(tmin_c) AND streamflow_cfs IS NOT NULL
+           AND NOT isnan(streamflow_cfs) AND streamflow_cfs >= 0) AS complete_days
+  FROM d GROUP BY 1
+)
+SELECT basin_id, complete_days, CAST(16071 AS INTEGER) AS expected_days, complete_days / 16071.0 AS completeness,
+       complete_days / 16071.0 >= 0.8 AS meets
+FROM a"""
+
+DESCRIBE_COLUMNS_SQL = f"""WITH {_DAYS.strip()},
+l AS (
+  SELECT basin_id, 'prcp_mm' AS variable, prcp_mm AS x FROM bd
+  UNION ALL SELECT basin_id, 'tmax_c', tmax_c FROM bd
+  UNION ALL SELECT basin_id, 'tmin_c', tmin_c FROM bd
+  UNION ALL SELECT basin_id, 'streamflow_cfs', streamflow_cfs FROM bd
+),
+v AS (SELECT * FROM l WHERE x IS NOT NULL AND NOT isnan(x))
+SELECT basin_id, variable, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM v GROUP BY 1, 2"""
+
+LAGGED_CORRELATION_SQL = f"""WITH {_DAYS.strip()},
+p AS (
+  SELECT basin_id, prcp_mm AS x, lg.lag,
+         CASE lg.lag WHEN 0 THEN streamflow_cfs
+                     WHEN 30 THEN lead(streamflow_cfs, 30) OVER w WHEN 60 THEN lead(streamflow_cfs, 60) OVER w
+                     ELSE lead(streamflow_cfs, 90) OVER w END AS y
+  FROM bd, (SELECT unnest([0, 30, 60, 90]) AS lag) lg
+  WINDOW w AS (PARTITION BY basin_id, lg.lag ORDER BY date)
+)
+SELECT basin_id, CAST(lag AS INTEGER) AS lag, count(*) AS n,
+       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)) END AS r
+FROM p WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+LAG_FEATURES_SQL = f"""WITH {_DAYS.strip()},
+l AS (
+  SELECT basin_id, date, streamflow_cfs AS q,
+         {", ".join(f"lag(streamflow_cfs, {k}) OVER w AS flow_lag_{k}" for k in (1, 2, 3, 7, 365))},
+         {", ".join(f"lag(prcp_mm, {k}) OVER w AS prcp_lag_{k}" for k in (1, 2, 3, 7, 365))}
+  FROM bd WINDOW w AS (PARTITION BY basin_id ORDER BY date)
+)
+SELECT basin_id, date, {", ".join(f"flow_lag_{k}" for k in (1, 2, 3, 7, 365))},
+       {", ".join(f"prcp_lag_{k}" for k in (1, 2, 3, 7, 365))},
+       q - flow_lag_1 AS flow_diff_1, q - flow_lag_365 AS flow_diff_365
+FROM l"""
+
+ROLLING_STATS_SQL = f"""WITH {_DAYS.strip()},
+r AS (
+  {" UNION ALL ".join(f'''SELECT basin_id, date, {n} AS n,
+         CASE WHEN count(streamflow_cfs) OVER w{n} = {n} THEN sum(streamflow_cfs) OVER w{n} END AS sum,
+         CASE WHEN count(streamflow_cfs) OVER w{n} = {n} THEN avg(streamflow_cfs) OVER w{n} END AS mean,
+         CASE WHEN count(streamflow_cfs) OVER w{n} = {n} THEN stddev_samp(streamflow_cfs) OVER w{n} END AS std
+  FROM bd WINDOW w{n} AS (PARTITION BY basin_id ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)'''
+                  for n in (3, 7, 30))}
+)
+SELECT basin_id, date, CAST(n AS INTEGER) AS n, sum, mean, std FROM r"""
+
+ANTECEDENT_RAIN_SQL = f"""WITH {_DAYS.strip()},
+r AS (SELECT *, row_number() OVER (PARTITION BY basin_id ORDER BY date) AS rn FROM bd)
+SELECT basin_id, date,
+       {", ".join(f'''CASE WHEN rn > {n} THEN sum(coalesce(prcp_mm, 0)) OVER (PARTITION BY basin_id ORDER BY date
+                  ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) END AS antecedent_{n}''' for n in (1, 3, 7, 14))}
+FROM r"""
+
+CALENDAR_FEATURES_SQL = """
+SELECT DISTINCT basin_id, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day, CAST(dayofyear(date) AS INTEGER) AS doy,
+       CAST(isodow(date) - 1 AS INTEGER) AS weekday, CAST((month(date) % 12 + 3) // 3 AS INTEGER) AS season,
+       sin(2 * pi() * dayofyear(date) / 365.0) AS doy_sin, cos(2 * pi() * dayofyear(date) / 365.0) AS doy_cos,
+       month(date) BETWEEN 6 AND 9 AS monsoon
+FROM basin_daily"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""WITH {_DAYS.strip()},
+c AS (
+  SELECT basin_id, date, row_number() OVER (PARTITION BY basin_id ORDER BY date) AS pos,
+         count(*) OVER (PARTITION BY basin_id) AS n
+  FROM bd WHERE prcp_mm IS NOT NULL AND tmax_c IS NOT NULL AND streamflow_cfs IS NOT NULL
+)
+SELECT 'fraction' AS mode, basin_id, date,
+       CASE WHEN pos <= floor(n * 0.7) THEN 'train' WHEN pos > n - floor(n * 0.2) THEN 'test'
+            ELSE 'validation' END AS split
+FROM c
+UNION ALL
+SELECT 'dates', basin_id, date, CASE WHEN date < DATE '2010-01-01' THEN 'train'
+                                     WHEN date < DATE '2015-01-01' THEN 'validation' ELSE 'test' END
+FROM c"""
+
+SCALE_FEATURES_SQL = f"""WITH {_DAYS.strip()},
+l AS (
+  SELECT basin_id, date, 'prcp_mm' AS variable, prcp_mm AS x FROM bd
+  UNION ALL SELECT basin_id, date, 'tmax_c', tmax_c FROM bd
+  UNION ALL SELECT basin_id, date, 'streamflow_cfs', streamflow_cfs FROM bd
+),
+s AS (
+  SELECT basin_id, date, variable, x, 'global' AS scope, 0 AS k FROM l
+  UNION ALL SELECT basin_id, date, variable, x, 'month', month(date) FROM l
+),
+st AS (
+  SELECT basin_id, variable, scope, k, avg(x) AS mu, stddev_pop(x) AS sd, min(x) AS lo, max(x) AS hi,
+         quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2, quantile_cont(x, 0.75) AS q3
+  FROM s GROUP BY ALL
+)
+SELECT s.basin_id, s.date, s.variable, s.scope, s.x AS value,
+       (s.x - mu) / CASE WHEN sd = 0 THEN 1 ELSE sd END AS standard,
+       CASE WHEN hi = lo THEN CASE WHEN s.x IS NOT NULL THEN 0.0 END ELSE (s.x - lo) / (hi - lo) END AS minmax,
+       (s.x - q2) / CASE WHEN q3 - q1 = 0 THEN 1 ELSE q3 - q1 END AS robust
+FROM s JOIN st USING (basin_id, variable, scope, k)"""
+
+TRAIN_FITTED_SCALER_SQL = f"""WITH {_DAYS.strip()},
+c AS (
+  SELECT *, row_number() OVER (PARTITION BY basin_id ORDER BY date) AS pos, count(*) OVER (PARTITION BY basin_id) AS n
+  FROM bd WHERE prcp_mm IS NOT NULL AND tmax_c IS NOT NULL AND streamflow_cfs IS NOT NULL
+),
+s AS (
+  SELECT *, CASE WHEN pos <= floor(n * 0.7) THEN 'train' WHEN pos > n - floor(n * 0.2) THEN 'test'
+                 ELSE 'validation' END AS split FROM c
+),
+l AS (
+  SELECT basin_id, date, split, 'prcp_mm' AS variable, prcp_mm AS x FROM s
+  UNION ALL SELECT basin_id, date, split, 'tmax_c', tmax_c FROM s
+  UNION ALL SELECT basin_id, date, split, 'streamflow_cfs', streamflow_cfs FROM s
+),
+f AS (
+  SELECT basin_id, variable, avg(x) AS m,
+         CASE WHEN coalesce(stddev_samp(x), 0) = 0 THEN 1 ELSE stddev_samp(x) END AS sd
+  FROM l WHERE split = 'train' GROUP BY 1, 2
+)
+SELECT l.basin_id, l.date, l.variable, l.split, (x - m) / sd AS scaled, ((x - m) / sd) * sd + m AS restored
+FROM l JOIN f USING (basin_id, variable)"""
