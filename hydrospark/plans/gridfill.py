@@ -162,3 +162,87 @@ def persistence_forecast(spark: SparkSession, data_dir: str, horizon: int = 18)
     return leads.select("site_id", F.col("lead").cast("int"), "issue_time",
                         (F.col("issue_time") + F.make_dt_interval(hours=F.col("lead"))).alias("valid_time"),
                         "forecast")
+
+
+# Reference SQL (DuckDB) for the grid jobs, used by the test suite.
+
+def _grid_sql() -> str:
+    from hydrospark.plans.common_sql import KEPT_READINGS
+    return f"""{KEPT_READINGS.strip()},
+k AS (
+  SELECT site_id, parameter_code, datetime, value FROM kept_clean
+  WHERE parameter_code IN ('00060', '00065') AND epoch_us(datetime) % 900000000 = 0
+),
+b AS (SELECT site_id, parameter_code, min(datetime) AS t0, max(datetime) AS t1 FROM k GROUP BY 1, 2),
+g AS (SELECT site_id, parameter_code, unnest(generate_series(t0, t1, INTERVAL 15 MINUTE)) AS datetime FROM b),
+s AS (SELECT g.site_id, g.parameter_code, g.datetime, k.value FROM g LEFT JOIN k USING (site_id, parameter_code, datetime)),
+n AS (
+  SELECT *, last_value(CASE WHEN value IS NOT NULL THEN datetime END IGNORE NULLS) OVER w AS bt,
+         last_value(value IGNORE NULLS) OVER w AS bv,
+         first_value(CASE WHEN value IS NOT NULL THEN datetime END IGNORE NULLS) OVER v AS nt,
+         first_value(value IGNORE NULLS) OVER v AS av
+  FROM s
+  WINDOW w AS (PARTITION BY site_id, parameter_code ORDER BY datetime ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         v AS (PARTITION BY site_id, parameter_code ORDER BY datetime ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)"""
+
+
+GAP_FILL_JOB_SQL = f"""WITH {_grid_sql()},
+f AS (
+  SELECT *, value IS NULL AND bt IS NOT NULL AND nt IS NOT NULL
+            AND epoch_us(datetime) - epoch_us(bt) <= 2 * 900000000 AS fill
+  FROM n
+)
+SELECT site_id, parameter_code, datetime,
+       CASE WHEN fill THEN bv + (av - bv) * (epoch_us(datetime) - epoch_us(bt)) / (epoch_us(nt) - epoch_us(bt))
+            ELSE value END AS value, fill AS filled
+FROM f"""
+
+FILL_REPORT_SQL = f"""WITH {_grid_sql()},
+f AS (
+  SELECT *, value IS NULL AND bt IS NOT NULL AND nt IS NOT NULL
+            AND epoch_us(datetime) - epoch_us(bt) <= 2 * 900000000 AS fill
+  FROM n
+)
+SELECT site_id, parameter_code, count(*) AS grid_slots, count(*) FILTER (WHERE value IS NULL) AS missing_before,
+       count(*) FILTER (WHERE fill) AS filled,
+       count(*) FILTER (WHERE value IS NULL) - count(*) FILTER (WHERE fill) AS missing_after,
+       100.0 * (count(*) FILTER (WHERE value IS NULL) - count(*) FILTER (WHERE fill)) / count(*) AS pct_missing_after
+FROM f GROUP BY 1, 2"""
+
+INTERPOLATE_NEAREST_SQL = f"""WITH {_grid_sql().replace("WHERE parameter_code IN ('00060', '00065') AND", "WHERE")}
+SELECT site_id, parameter_code, datetime,
+       CASE WHEN value IS NOT NULL THEN value
+            WHEN bt IS NULL THEN av WHEN nt IS NULL THEN bv
+            WHEN epoch_us(datetime) - epoch_us(bt) <= epoch_us(nt) - epoch_us(datetime) THEN bv ELSE av END AS value,
+       value IS NULL AND (bt IS NOT NULL OR nt IS NOT NULL) AS filled
+FROM n"""
+
+
+def _hourly_sql() -> str:
+    from hydrospark.plans.common_sql import KEPT_READINGS
+    return f"""{KEPT_READINGS.strip()},
+h AS (SELECT site_id, parameter_code, date_trunc('hour', datetime) AS hour, avg(value) AS value
+      FROM kept_clean GROUP BY 1, 2, 3),
+b AS (SELECT site_id, parameter_code, min(hour) AS h0, max(hour) AS h1 FROM h GROUP BY 1, 2),
+g AS (SELECT site_id, parameter_code, unnest(generate_series(h0, h1, INTERVAL 1 HOUR)) AS hour FROM b),
+s AS (SELECT g.site_id, g.parameter_code, g.hour, h.value FROM g LEFT JOIN h USING (site_id, parameter_code, hour)),
+n AS (
+  SELECT *, last_value(CASE WHEN value IS NOT NULL THEN hour END IGNORE NULLS) OVER w AS bt,
+         last_value(value IGNORE NULLS) OVER w AS bv,
+         first_value(CASE WHEN value IS NOT NULL THEN hour END IGNORE NULLS) OVER v AS nt,
+         first_value(value IGNORE NULLS) OVER v AS av
+  FROM s
+  WINDOW w AS (PARTITION BY site_id, parameter_code ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         v AS (PARTITION BY site_id, parameter_code ORDER BY hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)"""
+
+
+INTERPOLATE_LINEAR_SQL = f"""WITH {_hourly_sql()}
+SELECT site_id, parameter_code, hour,
+       CASE WHEN value IS NOT NULL THEN value
+            WHEN bt IS NOT NULL AND nt IS NOT NULL
+              THEN bv + (av - bv) * (epoch_us(hour) - epoch_us(bt)) / (epoch_us(nt) - epoch_us(bt))
+            WHEN bt IS NOT NULL THEN bv END AS value,
+       value IS NULL AND bt IS NOT NULL AS filled
+FROM n"""
