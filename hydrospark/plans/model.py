@@ -399,3 +399,47 @@ def covering_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("site_id", "event_start", "request_start", "request_end", "b.dataset",
                        F.col("b.start_time").alias("dataset_start"), F.col("b.end_time").alias("dataset_end"),
                        F.col("b.rows").alias("dataset_rows"))
+
+LATEST_COMPLETE_CYCLE_SQL = """
+WITH m AS (SELECT DISTINCT * FROM model_flow WHERE data_type = 'short_range'),
+a AS (SELECT max(init_time) AS as_of FROM m),
+c AS (SELECT feature_id, init_time FROM m WHERE lead_time_hours BETWEEN 1 AND 18 GROUP BY 1, 2
+      HAVING count(DISTINCT lead_time_hours) = 18)
+SELECT feature_id, max(init_time) AS init_time, CAST(18 AS INTEGER) AS leads
+FROM c, a WHERE init_time <= as_of AND init_time >= as_of - INTERVAL 3 DAY GROUP BY 1"""
+
+MISSING_MODEL_HOURS_SQL = """
+WITH a AS (SELECT feature_id, valid_time FROM model_flow WHERE lead_time_hours = 0),
+r AS (SELECT date_trunc('hour', min(valid_time)) AS h0, date_trunc('hour', max(valid_time)) AS h1 FROM a),
+f AS (SELECT DISTINCT feature_id FROM model_flow),
+g AS (SELECT f.feature_id, unnest(generate_series(r.h0, r.h1, INTERVAL 1 HOUR)) AS hour FROM f, r)
+SELECT g.feature_id, g.hour FROM g
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.feature_id = g.feature_id AND a.valid_time = g.hour)"""
+
+SKILL_VS_PERSISTENCE_SQL = f"""WITH {_OBS},
+p AS (
+  SELECT d.lead_time_hours, d.streamflow_cms * 35.3146667215 AS m, o.observed_cfs AS o, ps.observed_cfs AS ps
+  FROM (SELECT DISTINCT * FROM model_flow) d JOIN rs ON d.feature_id = rs.feature_id
+  JOIN obs o ON o.site_id = rs.site_id AND o.hour = d.valid_time
+  JOIN obs ps ON ps.site_id = rs.site_id AND ps.hour = d.init_time
+  WHERE d.streamflow_cms IS NOT NULL AND d.lead_time_hours BETWEEN 1 AND 18
+)
+SELECT lead_time_hours, count(*) AS pairs, avg(abs(m - o)) AS model_mae, sqrt(avg((m - o) * (m - o))) AS model_rmse,
+       CASE WHEN var_pop(o) > 0 THEN 1 - sum((m - o) * (m - o)) / (var_pop(o) * count(*)) END AS model_nse,
+       avg(abs(ps - o)) AS persistence_mae, sqrt(avg((ps - o) * (ps - o))) AS persistence_rmse,
+       CASE WHEN var_pop(o) > 0 THEN 1 - sum((ps - o) * (ps - o)) / (var_pop(o) * count(*)) END AS persistence_nse
+FROM p GROUP BY 1"""
+
+ROLLING_NSE_SQL = f"""WITH {_OBS},
+p AS (
+  SELECT m.site_id, m.hour, m.model_cfs AS m, o.observed_cfs AS o,
+         row_number() OVER (PARTITION BY m.site_id ORDER BY m.hour) AS pos, count(*) OVER (PARTITION BY m.site_id) AS cnt
+  FROM mod m JOIN obs o USING (site_id, hour) WHERE m.model_cfs IS NOT NULL
+),
+w AS (
+  SELECT a.site_id, a.pos, sum((b.m - b.o) * (b.m - b.o)) AS sse, var_pop(b.o) * 365 AS sst
+  FROM p a JOIN p b ON b.site_id = a.site_id AND b.pos BETWEEN a.pos AND a.pos + 364
+  WHERE a.pos <= a.cnt - 365 GROUP BY 1, 2
+)
+SELECT w.site_id, l.hour AS label, CASE WHEN sst > 0 THEN 1 - sse / sst END AS nse
+FROM w JOIN p l ON l.site_id = w.site_id AND l.pos = w.pos + 182"""

@@ -131,3 +131,43 @@ def stage_to_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     out = rated.join(q, ["site_id", "datetime"], "left")
     return out.select("site_id", "datetime", "stage_ft", F.col("stage").alias("rated_cfs"),
                       F.col("stage_clipped").alias("rated_clipped_cfs"), "observed_cfs")
+
+# Knots of every rating file: lines without comments and blanks, the name row
+# read for the INDEP and DEP positions, the type row skipped.
+_KNOTS_SQL = r"""
+l AS (
+  SELECT file_id, site_id, rating_type,
+         list_filter(list_transform(string_split(body, chr(10)), lambda x: rtrim(x, chr(13))),
+                     lambda x: NOT starts_with(x, '#') AND trim(x) <> '') AS lines
+  FROM rating_files
+),
+h AS (
+  SELECT *, list_transform(string_split(lines[1], chr(9)), lambda x: trim(x)) AS names FROM l
+),
+d AS (
+  SELECT file_id, site_id, rating_type, list_position(names, 'INDEP') AS i_s, list_position(names, 'DEP') AS i_q,
+         unnest(lines[3:]) AS line
+  FROM h
+),
+p AS (
+  SELECT file_id, site_id, rating_type,
+         TRY_CAST(trim(string_split(line, chr(9))[i_s]) AS DOUBLE) AS st,
+         TRY_CAST(trim(string_split(line, chr(9))[i_q]) AS DOUBLE) AS q
+  FROM d
+),
+k AS (
+  SELECT DISTINCT file_id, site_id, rating_type, st AS stage, q AS discharge FROM p
+  WHERE st IS NOT NULL AND q IS NOT NULL AND NOT isnan(st) AND NOT isnan(q) AND st >= 0 AND q >= 0
+)"""
+
+RATING_CURVE_BUILD_SQL = f"""WITH {_KNOTS_SQL.strip()}
+SELECT k.file_id, k.site_id, k.rating_type, g.reach_id AS model_reach_id, k.stage AS gauge_height_ft,
+       k.discharge AS discharge_cfs, k.discharge / 35.3146667215 AS discharge_cms, k.stage * 0.3048 AS gauge_height_m
+FROM k LEFT JOIN gauge_sites g ON g.site_id = k.site_id"""
+
+RATING_QUALITY_SQL = f"""WITH {_KNOTS_SQL.strip()},
+s AS (SELECT *, discharge - lag(discharge) OVER (PARTITION BY file_id ORDER BY stage, discharge) AS step FROM k)
+SELECT file_id, site_id, count(*) AS points, min(stage) AS min_stage_ft, max(stage) AS max_stage_ft,
+       min(discharge) AS min_discharge_cfs, max(discharge) AS max_discharge_cfs,
+       count(*) FILTER (WHERE step <= 0) AS non_increasing_steps, count(*) FILTER (WHERE step <= 0) = 0 AS monotone
+FROM s GROUP BY 1, 2"""
