@@ -246,3 +246,14 @@ SELECT site_id, parameter_code, hour,
             WHEN bt IS NOT NULL THEN bv END AS value,
        value IS NULL AND bt IS NOT NULL AS filled
 FROM n"""
+
+PERSISTENCE_FORECAST_SQL = """
+WITH k AS (
+  SELECT site_id, datetime, arg_max_null(value, arrival_id) AS v FROM readings
+  WHERE parameter_code = '00065' GROUP BY 1, 2
+),
+h AS (SELECT site_id, date_trunc('hour', datetime) AS hour, avg(v) AS v FROM k
+      WHERE v IS NOT NULL AND NOT isnan(v) AND v <> -999999 GROUP BY 1, 2),
+l AS (SELECT site_id, max(hour) AS issue_time, arg_max(v, hour) AS forecast FROM h GROUP BY 1)
+SELECT site_id, CAST(lead AS INTEGER) AS lead, issue_time, issue_time + lead * INTERVAL 1 HOUR AS valid_time, forecast
+FROM l, (SELECT unnest(range(1, 19)) AS lead)"""

@@ -598,3 +598,50 @@ def storage_index_match(spark: SparkSession, data_dir: str, tolerance_days: int
     m = nearest_join(ms, idx, [KEY], "t", tolerance_days * 86_400, ["ssi"])
     return m.select(KEY, F.to_date("t").alias("month_end"), "mean_storage_af", "pct_full",
                     F.to_date("matched_time").alias("index_month"), "ssi", index_class("ssi").alias("category"))
+
+
+def _index_sql() -> str:
+    from hydrospark.plans.common_sql import inverse_normal_sql
+    return f"""{_VALID.strip()},
+mi AS (SELECT reservoir_id, CAST(date_trunc('month', date) AS DATE) AS month, avg(inflow_cfs) AS mf FROM rv GROUP BY 1, 2),
+mr AS (
+  SELECT *, count(*) OVER (PARTITION BY reservoir_id, month(month) ORDER BY mf
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) * 1.0
+            / (count(*) OVER (PARTITION BY reservoir_id, month(month)) + 1) AS prob
+  FROM mi
+),
+ix AS (SELECT reservoir_id, month, {inverse_normal_sql("prob")} AS ssi FROM mr),
+dx AS (SELECT rv.*, ix.ssi FROM rv LEFT JOIN ix ON ix.reservoir_id = rv.reservoir_id
+       AND ix.month = CAST(date_trunc('month', rv.date) AS DATE))"""
+
+
+DROUGHT_FREQUENCY_SQL = f"""WITH {_index_sql()},
+lv AS (SELECT unnest([-0.5, -1.0, -1.5, -2.0]) AS level),
+t AS (SELECT reservoir_id, count(*) AS all_days FROM dx GROUP BY 1)
+SELECT dx.reservoir_id, lv.level, count(*) FILTER (WHERE ssi <= level) AS days,
+       100.0 * count(*) FILTER (WHERE ssi <= level) / any_value(t.all_days) AS share_pct,
+       avg(ssi) FILTER (WHERE ssi <= level) AS mean_index,
+       avg(storage_af) FILTER (WHERE ssi <= level) AS mean_storage_af,
+       avg(release_cfs) FILTER (WHERE ssi <= level) AS mean_release_cfs
+FROM dx CROSS JOIN lv JOIN t USING (reservoir_id) GROUP BY 1, 2"""
+
+EMPIRICAL_FACTORS_SQL = f"""WITH {_index_sql()},
+ma AS (SELECT reservoir_id, avg(release_cfs) AS mean_all FROM dx GROUP BY 1),
+b AS (
+  SELECT reservoir_id, release_cfs, 'index' AS kind,
+         CASE WHEN ssi <= -1.5 THEN NULL WHEN ssi <= -1.0 THEN -1.5 WHEN ssi <= -0.5 THEN -1.0 WHEN ssi <= 0 THEN -0.5
+              WHEN ssi <= 0.5 THEN 0.0 WHEN ssi <= 1.0 THEN 0.5 WHEN ssi <= 1.5 THEN 1.0 ELSE 1.5 END AS bin_low,
+         CASE WHEN ssi <= -1.5 THEN -1.5 WHEN ssi <= -1.0 THEN -1.0 WHEN ssi <= -0.5 THEN -0.5 WHEN ssi <= 0 THEN 0.0
+              WHEN ssi <= 0.5 THEN 0.5 WHEN ssi <= 1.0 THEN 1.0 WHEN ssi <= 1.5 THEN 1.5 ELSE NULL END AS bin_high
+  FROM dx WHERE ssi IS NOT NULL
+  UNION ALL
+  SELECT reservoir_id, release_cfs, 'storage',
+         CASE WHEN pct_full <= 40 THEN 0.0 WHEN pct_full <= 50 THEN 40.0 WHEN pct_full <= 65 THEN 50.0
+              WHEN pct_full <= 80 THEN 65.0 WHEN pct_full <= 90 THEN 80.0 ELSE 90.0 END,
+         CASE WHEN pct_full <= 40 THEN 40.0 WHEN pct_full <= 50 THEN 50.0 WHEN pct_full <= 65 THEN 65.0
+              WHEN pct_full <= 80 THEN 80.0 WHEN pct_full <= 90 THEN 90.0 ELSE 100.0 END
+  FROM dx WHERE pct_full > 0 AND pct_full <= 100
+)
+SELECT b.reservoir_id, kind, bin_low, bin_high, count(*) AS days,
+       CASE WHEN any_value(ma.mean_all) <> 0 THEN avg(release_cfs) / any_value(ma.mean_all) END AS factor
+FROM b JOIN ma USING (reservoir_id) GROUP BY 1, 2, 3, 4 HAVING count(*) >= 3"""
