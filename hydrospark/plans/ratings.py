@@ -171,3 +171,41 @@ SELECT file_id, site_id, count(*) AS points, min(stage) AS min_stage_ft, max(sta
        min(discharge) AS min_discharge_cfs, max(discharge) AS max_discharge_cfs,
        count(*) FILTER (WHERE step <= 0) AS non_increasing_steps, count(*) FILTER (WHERE step <= 0) = 0 AS monotone
 FROM s GROUP BY 1, 2"""
+
+APPLY_RATING_SQL = f"""WITH {_KNOTS_SQL.strip()},
+best AS (
+  SELECT site_id, arg_max(file_id, (retrieved_at, file_id)) AS file_id FROM rating_files
+  WHERE rating_type = 'exsa' GROUP BY 1
+),
+kn AS (
+  SELECT k.site_id, k.discharge AS q, max(k.stage) AS stage FROM k JOIN best USING (site_id, file_id) GROUP BY 1, 2
+),
+ends AS (
+  SELECT site_id, min(q) AS q_min, max(q) AS q_max, arg_min(stage, q) AS s_min, arg_max(stage, q) AS s_max
+  FROM kn GROUP BY 1 HAVING count(*) >= 2
+),
+m AS (
+  SELECT DISTINCT d.*, g.site_id, d.streamflow_cms * 35.3146667215 AS flow_cfs
+  FROM model_flow d JOIN gauge_sites g ON g.reach_id = d.feature_id
+),
+r AS (
+  SELECT m.feature_id, m.site_id, m.init_time, m.lead_time_hours, m.flow_cfs, e.q_min, e.q_max, e.s_min, e.s_max,
+         (SELECT arg_max(struct_pack(q := kn.q, s := kn.stage), kn.q) FROM kn
+          WHERE kn.site_id = m.site_id AND kn.q <= m.flow_cfs AND e.q_min IS NOT NULL) AS lo,
+         (SELECT arg_min(struct_pack(q := kn.q, s := kn.stage), kn.q) FROM kn
+          WHERE kn.site_id = m.site_id AND kn.q >= m.flow_cfs AND e.q_min IS NOT NULL) AS hi
+  FROM m LEFT JOIN ends e USING (site_id)
+),
+v AS (
+  SELECT *, CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN
+              CASE WHEN hi.q = lo.q THEN lo.s ELSE lo.s + (hi.s - lo.s) * (flow_cfs - lo.q) / (hi.q - lo.q) END
+            END AS stage,
+         CASE WHEN q_min IS NULL THEN NULL WHEN flow_cfs < q_min THEN 'below' WHEN flow_cfs > q_max THEN 'above'
+              WHEN flow_cfs IS NOT NULL THEN 'within' END AS range
+  FROM r
+)
+SELECT feature_id, site_id, init_time, lead_time_hours, false AS clip, flow_cfs, stage AS stage_ft, range FROM v
+UNION ALL
+SELECT feature_id, site_id, init_time, lead_time_hours, true, flow_cfs,
+       CASE WHEN flow_cfs < q_min THEN s_min WHEN flow_cfs > q_max THEN s_max ELSE stage END, range
+FROM v"""
