@@ -156,3 +156,9 @@ def longest_flood_events(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     ev = flood_ops.flood_events(stage_series(t.readings), t.gauge_sites)
     return rank_events(ev, k).select("site_id", "level", "rank", "start_time", "end_time", "duration_hours",
                                      "peak_ft")
+
+LONGEST_FLOOD_EVENTS_SQL = f"""WITH {_FLOOD_EVENTS_CTE.strip()},
+r AS (SELECT *, row_number() OVER (PARTITION BY site_id, level ORDER BY duration_hours DESC, start_time) AS rank
+      FROM events)
+SELECT site_id, level, CAST(rank AS INTEGER) AS rank, start_time, end_time, duration_hours, peak_ft
+FROM r WHERE rank <= 3"""

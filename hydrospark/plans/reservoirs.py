@@ -645,3 +645,20 @@ b AS (
 SELECT b.reservoir_id, kind, bin_low, bin_high, count(*) AS days,
        CASE WHEN any_value(ma.mean_all) <> 0 THEN avg(release_cfs) / any_value(ma.mean_all) END AS factor
 FROM b JOIN ma USING (reservoir_id) GROUP BY 1, 2, 3, 4 HAVING count(*) >= 3"""
+
+SPLICE_SIMULATED_SQL = """
+WITH r AS (SELECT reservoir_id, row_number() OVER (ORDER BY reservoir_id) AS i
+           FROM (SELECT DISTINCT reservoir_id FROM reservoir_daily)),
+b AS (SELECT basin_id, row_number() OVER (ORDER BY basin_id) AS i FROM (SELECT DISTINCT basin_id FROM basin_daily)),
+mp AS (SELECT reservoir_id, basin_id FROM r JOIN b USING (i)),
+sim AS (
+  SELECT DISTINCT mp.reservoir_id, d.date, d.streamflow_cfs AS inflow_cfs FROM basin_daily d JOIN mp USING (basin_id)
+  WHERE d.streamflow_cfs IS NOT NULL AND NOT isnan(d.streamflow_cfs) AND d.streamflow_cfs >= 0
+),
+f AS (SELECT reservoir_id, min(date) AS first_sim FROM sim GROUP BY 1),
+obs AS (SELECT DISTINCT reservoir_id, date, inflow_cfs FROM reservoir_daily)
+SELECT o.reservoir_id, o.date, o.inflow_cfs, 'observed' AS source
+FROM obs o JOIN mp USING (reservoir_id) LEFT JOIN f USING (reservoir_id)
+WHERE f.first_sim IS NULL OR o.date < f.first_sim
+UNION ALL
+SELECT reservoir_id, date, inflow_cfs, 'simulated' FROM sim"""
