@@ -162,3 +162,26 @@ r AS (SELECT *, row_number() OVER (PARTITION BY site_id, level ORDER BY duration
       FROM events)
 SELECT site_id, level, CAST(rank AS INTEGER) AS rank, start_time, end_time, duration_hours, peak_ft
 FROM r WHERE rank <= 3"""
+
+FLOOD_WAVE_PROPAGATION_SQL = f"""WITH {_FLOOD_EVENTS_CTE.strip()},
+maj AS (SELECT * FROM events WHERE level = 'major'),
+tg AS (SELECT site_id FROM maj GROUP BY 1 ORDER BY sum(duration_hours) DESC, site_id LIMIT 1),
+ch AS (
+  SELECT m.site_id AS target_id, m.start_time - INTERVAL 3 DAY AS w0, m.end_time + INTERVAL 3 DAY AS w1
+  FROM maj m JOIN tg USING (site_id) ORDER BY m.duration_hours DESC, m.start_time LIMIT 1
+),
+net AS (SELECT site_id, CAST(row_number() OVER (ORDER BY site_id) AS INTEGER) AS position FROM gauge_sites),
+v AS (
+  SELECT k.site_id, k.parameter_code, k.datetime, k.value, n.position, ch.target_id
+  FROM kept_clean k JOIN net n USING (site_id), ch
+  WHERE NOT k.missing AND k.parameter_code IN ('00060', '00065') AND k.datetime BETWEEN ch.w0 AND ch.w1
+),
+pk AS (
+  SELECT site_id, parameter_code, any_value(position) AS position, any_value(target_id) AS target_id,
+         max(value) AS peak_value, arg_min(datetime, (-value, datetime)) AS peak_time
+  FROM v GROUP BY 1, 2
+),
+tp AS (SELECT parameter_code, peak_time AS target_peak FROM pk WHERE site_id = target_id)
+SELECT pk.site_id, pk.parameter_code, pk.position, pk.peak_value, pk.peak_time,
+       epoch(tp.target_peak - pk.peak_time) / 3600.0 AS lag_hours
+FROM pk LEFT JOIN tp USING (parameter_code)"""

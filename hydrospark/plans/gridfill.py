@@ -257,3 +257,28 @@ h AS (SELECT site_id, date_trunc('hour', datetime) AS hour, avg(v) AS v FROM k
 l AS (SELECT site_id, max(hour) AS issue_time, arg_max(v, hour) AS forecast FROM h GROUP BY 1)
 SELECT site_id, CAST(lead AS INTEGER) AS lead, issue_time, issue_time + lead * INTERVAL 1 HOUR AS valid_time, forecast
 FROM l, (SELECT unnest(range(1, 19)) AS lead)"""
+
+SUPERVISED_WINDOWS_SQL = """
+WITH k AS (
+  SELECT site_id, datetime, parameter_code, arg_max_null(value, arrival_id) AS v FROM readings
+  WHERE parameter_code IN ('00060', '00065') GROUP BY 1, 2, 3
+),
+c AS (SELECT *, CASE WHEN v IS NULL OR isnan(v) OR v = -999999 THEN NULL ELSE v END AS x FROM k),
+h AS (
+  SELECT site_id, date_trunc('hour', datetime) AS hour, max(x) FILTER (WHERE parameter_code = '00065') AS stage,
+         max(x) FILTER (WHERE parameter_code = '00060') AS flow
+  FROM c GROUP BY 1, 2
+),
+b AS (SELECT site_id, min(hour) AS h0, max(hour) AS h1 FROM h GROUP BY 1),
+g AS (SELECT site_id, unnest(generate_series(h0, h1, INTERVAL 1 HOUR)) AS hour FROM b),
+s AS (SELECT g.site_id, g.hour, h.stage, h.flow FROM g LEFT JOIN h USING (site_id, hour)),
+w AS (
+  SELECT site_id, hour AS end_hour, list([stage, flow]) OVER p AS features, list(stage) OVER f AS targets,
+         stage AS last_stage,
+         sum(CASE WHEN stage IS NOT NULL AND flow IS NOT NULL THEN 1 ELSE 0 END) OVER a AS ok
+  FROM s
+  WINDOW p AS (PARTITION BY site_id ORDER BY hour ROWS BETWEEN 23 PRECEDING AND CURRENT ROW),
+         f AS (PARTITION BY site_id ORDER BY hour ROWS BETWEEN 1 FOLLOWING AND 4 FOLLOWING),
+         a AS (PARTITION BY site_id ORDER BY hour ROWS BETWEEN 23 PRECEDING AND 4 FOLLOWING)
+)
+SELECT site_id, end_hour, features, targets, last_stage FROM w WHERE ok = 28"""
