@@ -662,3 +662,24 @@ FROM obs o JOIN mp USING (reservoir_id) LEFT JOIN f USING (reservoir_id)
 WHERE f.first_sim IS NULL OR o.date < f.first_sim
 UNION ALL
 SELECT reservoir_id, date, inflow_cfs, 'simulated' FROM sim"""
+
+STORAGE_INDEX_MATCH_SQL = f"""WITH {_index_sql()},
+ms AS (
+  SELECT d.reservoir_id, last_day(d.date) AS month_end, avg(d.storage_af) AS mean_storage_af,
+         round(100.0 * avg(d.storage_af) / any_value(c.capacity_af), 2) AS pct_full
+  FROM dd d LEFT JOIN cap c USING (reservoir_id) WHERE d.storage_af IS NOT NULL GROUP BY 1, 2
+),
+c AS (
+  SELECT ms.*, ix.month AS index_month, ix.ssi,
+         row_number() OVER (PARTITION BY ms.reservoir_id, ms.month_end
+                            ORDER BY abs(epoch(CAST(ix.month AS TIMESTAMP)) - epoch(CAST(ms.month_end AS TIMESTAMP))),
+                                     ix.month) AS rk
+  FROM ms LEFT JOIN ix ON ix.reservoir_id = ms.reservoir_id
+   AND abs(epoch(CAST(ix.month AS TIMESTAMP)) - epoch(CAST(ms.month_end AS TIMESTAMP))) <= 15 * 86400
+)
+SELECT reservoir_id, month_end, mean_storage_af, pct_full, index_month, ssi,
+       CASE WHEN ssi IS NULL THEN NULL WHEN ssi >= 1.5 THEN 'Very Wet' WHEN ssi >= 1.0 THEN 'Moderately Wet'
+            WHEN ssi >= 0.5 THEN 'Mildly Wet' WHEN ssi >= -0.49 THEN 'Normal'
+            WHEN ssi >= -0.99 THEN 'Mildly Dry' WHEN ssi >= -1.49 THEN 'Moderately Dry'
+            WHEN ssi >= -1.99 THEN 'Severely Dry' ELSE 'Extremely Dry' END AS category
+FROM c WHERE rk = 1"""
