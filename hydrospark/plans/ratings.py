@@ -209,3 +209,40 @@ UNION ALL
 SELECT feature_id, site_id, init_time, lead_time_hours, true, flow_cfs,
        CASE WHEN flow_cfs < q_min THEN s_min WHEN flow_cfs > q_max THEN s_max ELSE stage END, range
 FROM v"""
+
+STAGE_TO_DISCHARGE_SQL = f"""WITH {_KNOTS_SQL.strip()},
+best AS (
+  SELECT site_id, arg_max(file_id, (retrieved_at, file_id)) AS file_id FROM rating_files
+  WHERE rating_type = 'exsa' GROUP BY 1
+),
+kn AS (
+  SELECT k.site_id, k.stage AS x, max(k.discharge) AS y FROM k JOIN best USING (site_id, file_id) GROUP BY 1, 2
+),
+ends AS (
+  SELECT site_id, min(x) AS x_min, max(x) AS x_max, arg_min(y, x) AS y_min, arg_max(y, x) AS y_max
+  FROM kn GROUP BY 1 HAVING count(*) >= 2
+),
+kept AS (
+  SELECT site_id, datetime, parameter_code, arg_max_null(value, arrival_id) AS v FROM readings
+  WHERE parameter_code IN ('00060', '00065') GROUP BY 1, 2, 3
+),
+val AS (SELECT * FROM kept WHERE v IS NOT NULL AND NOT isnan(v) AND v <> -999999),
+st AS (SELECT site_id, datetime, v AS stage_ft FROM val WHERE parameter_code = '00065'),
+q AS (SELECT site_id, datetime, v AS observed_cfs FROM val WHERE parameter_code = '00060'),
+r AS (
+  SELECT st.*, e.*, least(greatest(st.stage_ft, e.x_min), e.x_max) AS xc FROM st JOIN ends e USING (site_id)
+),
+b AS (
+  SELECT r.*,
+         (SELECT arg_max(struct_pack(x := kn.x, y := kn.y), kn.x) FROM kn WHERE kn.site_id = r.site_id AND kn.x <= r.xc) AS lo,
+         (SELECT arg_min(struct_pack(x := kn.x, y := kn.y), kn.x) FROM kn WHERE kn.site_id = r.site_id AND kn.x >= r.xc) AS hi
+  FROM r
+),
+v AS (
+  SELECT site_id, datetime, stage_ft, x_min, x_max,
+         CASE WHEN hi.x = lo.x THEN lo.y ELSE lo.y + (hi.y - lo.y) * (xc - lo.x) / (hi.x - lo.x) END AS yc
+  FROM b
+)
+SELECT v.site_id, v.datetime, v.stage_ft, CASE WHEN stage_ft BETWEEN x_min AND x_max THEN yc END AS rated_cfs,
+       yc AS rated_clipped_cfs, q.observed_cfs
+FROM v LEFT JOIN q USING (site_id, datetime)"""
