@@ -296,26 +296,26 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str
     """As-of match: each left row takes the right row nearest in time within
     the tolerance (earlier on ties), NULL otherwise.
 
-    Both sides are bucketed by time into tolerance-wide buckets; a left row
-    meets right rows of its own and the two neighbouring buckets only, then
-    the nearest wins.
+    Both sides are bucketed by time into tolerance-wide buckets; each distinct
+    left (keys, time) meets right rows of its own and the two neighbouring
+    buckets only, the nearest wins, and the match joins back on (keys, time),
+    so left rows need no generated ids.
     """
     keys = list(keys)
     step = F.lit(tolerance_seconds)
-    lb = left.withColumn("_lid", F.monotonically_increasing_id()).withColumn(
+    lt = left.select(*keys, ts).distinct().withColumn(
         "_b", F.floor(F.unix_seconds(F.col(ts).cast("timestamp")) / step))
     r = right.select(*keys, F.col(ts).alias("_rt"), *value_cols).withColumn(
         "_rb", F.floor(F.unix_seconds(F.col("_rt").cast("timestamp")) / step))
     r = r.select("*", F.explode(F.array(F.col("_rb") - 1, F.col("_rb"), F.col("_rb") + 1)).alias("_b"))
-    j = lb.join(r, [*keys, "_b"], "left")
+    j = lt.join(r, [*keys, "_b"])
     d = F.abs(F.unix_seconds(F.col(ts).cast("timestamp")) - F.unix_seconds(F.col("_rt").cast("timestamp")))
-    j = j.withColumn("_d", F.when(d <= tolerance_seconds, d))
-    best = j.groupBy("_lid").agg(F.min_by(F.struct(*value_cols, F.col("_rt").alias("matched_time")),
-                                          F.struct(F.col("_d").isNull(), "_d", "_rt")).alias("_m"),
-                                 F.min("_d").alias("_dmin"))
-    out = lb.join(best, "_lid", "left")
-    m = F.when(F.col("_dmin").isNotNull(), F.col("_m"))
-    return out.select(*left.columns, *[m[c].alias(c) for c in value_cols], m["matched_time"].alias("matched_time"))
+    j = j.withColumn("_d", d).filter(F.col("_d") <= tolerance_seconds)
+    best = j.groupBy(*keys, ts).agg(F.min_by(F.struct(*value_cols, F.col("_rt").alias("matched_time")),
+                                             F.struct("_d", "_rt")).alias("_m"))
+    out = left.join(best, [*keys, ts], "left")
+    return out.select(*left.columns, *[F.col("_m")[c].alias(c) for c in value_cols],
+                      F.col("_m")["matched_time"].alias("matched_time"))
 
 
 # --- unions, overlays and units ----------------------------------------------------------------
