@@ -85,6 +85,7 @@ def flood_wave_propagation(spark: SparkSession, data_dir: str, target: str | Non
     else:
         target_df = spark.createDataFrame([(target,)], "site_id string")
     if network is None:
+        # Positions number the site table (one row per gauge), a dimension-sized ordered window.
         net = sites.select("site_id", (F.row_number().over(Window.orderBy("site_id")))
                            .cast("int").alias("position"))
     else:

@@ -408,6 +408,7 @@ def splice_simulated(spark: SparkSession, data_dir: str, mapping: dict[str, str]
     obs = distinct_days(t.reservoir_daily).select(KEY, "date", "inflow_cfs")
     basins = t.basin_daily.dropDuplicates(["basin_id", "date"])
     if mapping is None:
+        # Both sides are distinct ids (one row per reservoir or basin), so the ordered windows are small.
         r = obs.select(KEY).distinct().withColumn("i", F.row_number().over(Window.orderBy(KEY)))
         b = basins.select("basin_id").distinct().withColumn("i", F.row_number().over(Window.orderBy("basin_id")))
         m = r.join(b, "i").select(KEY, "basin_id")
