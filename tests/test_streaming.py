@@ -93,3 +93,23 @@ def test_flood_event_stream_equals_batch(spark, tmp_path):
     want = sorted((e.start_time, e.readings, e.peak_ft)
                   for e in flood_ops.flood_events(stage, sites, levels=["action"]).collect())
     assert got == want and len(want) == 3
+
+
+def test_hourly_resample_uses_latest_delivery(spark, tmp_path):
+    land, sink, ckpt = str(tmp_path / "land"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    rows = [_row(1, "s1", 0, "00060", 10.0, 1), _row(2, "s1", 30, "00060", 20.0, 31),
+            _row(3, "s1", 70, "00060", 5.0, 71), _row(4, "s1", 30, "00060", 40.0, 200),  # a later correction
+            _row(5, "s1", 80, "00060", -999999.0, 201)]  # a missing value
+    far = [_row(100 + k, "zz", 10 ** 6 + k * 10 ** 5, "00060", 0.0, 10 ** 6 + k * 10 ** 5) for k in range(3)]
+    _land(spark, rows[:3], land, "b0.parquet", 1_000)
+    _run(feeds.hourly_resample(feeds.file_stream(spark, land, "readings"), sink, ckpt))
+    _land(spark, rows[3:], land, "b1.parquet", 2_000)
+    for k, r in enumerate(far):
+        _land(spark, [r], land, f"m{k}.parquet", 3_000 + k)
+    _run(feeds.hourly_resample(feeds.file_stream(spark, land, "readings"), sink, ckpt))
+    hour = spark.read.parquet(os.path.join(sink, "hour")).filter(F.col("site_id") == "s1")
+    got = {r.window_start: (r.n, r.mean, r.max, r.total) for r in hour.collect()}
+    assert got == {T0: (2, 25.0, 40.0, 50.0), T0 + dt.timedelta(hours=1): (1, 5.0, 5.0, 5.0)}
+    slide = spark.read.parquet(os.path.join(sink, "slide3h")).filter(F.col("site_id") == "s1")
+    totals = {r.window_start: r.total for r in slide.collect()}
+    assert totals[T0] == 55.0 and totals[T0 - dt.timedelta(hours=2)] == 50.0
