@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -113,3 +114,35 @@ def test_hourly_resample_uses_latest_delivery(spark, tmp_path):
     slide = spark.read.parquet(os.path.join(sink, "slide3h")).filter(F.col("site_id") == "s1")
     totals = {r.window_start: r.total for r in slide.collect()}
     assert totals[T0] == 55.0 and totals[T0 - dt.timedelta(hours=2)] == 50.0
+
+
+def test_stage_alerts_match_batch_rating(spark, tmp_path):
+    land, sink, ckpt = str(tmp_path / "land"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    curves = spark.createDataFrame([("s1", 1.0, 0.0), ("s1", 5.0, 100.0), ("s1", 10.0, 1000.0)],
+                                   "site_id string, stage double, discharge double")
+    sites = spark.createDataFrame([("s1", 7, 4.0, 6.0, 8.0, 9.5)],
+                                  "site_id string, reach_id bigint, action_stage_ft double, "
+                                  "minor_flood_stage_ft double, moderate_flood_stage_ft double, "
+                                  "major_flood_stage_ft double")
+    cms = [0.5, 2.0, 3.0, 20.0, 40.0, None]  # in m3/s; the last has no flow
+    rows = [(7, T0, h, T0 + dt.timedelta(hours=h), q, "short_range", f"p{h}") for h, q in enumerate(cms)]
+    rows.append(rows[2])  # an exact repeat
+    pdf = pd.DataFrame(rows, columns=["feature_id", "init_time", "lead_time_hours", "valid_time", "streamflow_cms",
+                                      "data_type", "source_path"])
+    for c in ("init_time", "valid_time"):
+        pdf[c] = pd.to_datetime(pdf[c]).dt.tz_localize("UTC")
+    os.makedirs(land)
+    pdf.astype({"feature_id": "int64", "lead_time_hours": "int32"}).to_parquet(
+        os.path.join(land, "m0.parquet"), coerce_timestamps="us")
+    _run([feeds.stage_alerts(feeds.file_stream(spark, land, "model_flow"), curves, sites, sink, ckpt)])
+    got = sorted((r.lead_time_hours, round(r.stage_ft, 9), r.level) for r in spark.read.parquet(sink).collect())
+    want = []
+    for h, q in enumerate(cms):
+        if q is None:
+            continue
+        st = float(np.interp(q * 35.3146667215, [0.0, 100.0, 1000.0], [1.0, 5.0, 10.0]))
+        level = ("Major Flood" if st >= 9.5 else "Moderate Flood" if st >= 8.0 else "Minor Flood" if st >= 6.0
+                 else "Action" if st >= 4.0 else None)
+        if level:
+            want.append((h, round(st, 9), level))
+    assert got == sorted(want) and len(want) == 3
