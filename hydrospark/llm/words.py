@@ -9,7 +9,7 @@ executors and runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -22,9 +22,11 @@ SLICE_BYTES = 1 << 21
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_LETTER = np.array([chr(b).isalpha() and b < 128 or b >= 128 for b in range(256)])
 _LETTER_OR_DIGIT = np.array([chr(b).isalnum() and b < 128 or b >= 128 for b in range(256)])
-#: Which bytes belong to words: all but ASCII white space, or letters and digits only (bytes of non-ASCII characters count).
-NOT_SPACE, ALPHANUMERIC = ~_WHITE, _LETTER_OR_DIGIT
+#: Which bytes belong to words: all but ASCII white space; letters and digits; letters. Bytes of non-ASCII
+#: characters count as letters.
+NOT_SPACE, ALPHANUMERIC, LETTERS = ~_WHITE, _LETTER_OR_DIGIT, _LETTER
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,13 +69,22 @@ class Words:
         """The text each word belongs to."""
         return np.repeat(np.arange(len(self.count)), self.count)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word's bytes."""
+    def span_hash(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function that hashes the bytes from each of the given starts to its end."""
         n = len(self.text)
         power, inverse = _powers(max(SLICE_BYTES, 1 << (n - 1).bit_length() if n else 0))
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[self.text] * power[:n], out=total[1:])
-        return mix((total[self.end] - total[self.start]) * inverse[self.start])
+        return lambda start, end: mix((total[end] - total[start]) * inverse[start])
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word's bytes."""
+        return self.span_hash()(self.start, self.end)
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Sums of per-word values (rows) over each text."""
+        running = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
+        return running[self.first[1:]] - running[self.first[:-1]]
 
     def string(self, i: int) -> str:
         return self.text[self.start[i]:self.end[i]].tobytes().decode("utf-8", "replace")
