@@ -120,7 +120,7 @@ def estimated_similarity(left: str, right: str) -> Column:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have at least ``percent`` of their union in common."""
-    pairs = stored(pairs, "pairs")
+    pairs = stored(pairs, "pairs", narrow=True)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     lead = wanted.join(nodes.select("node", F.col("lead").alias("doc_id")), "node")
     sets = (docs.select("doc_id", "text").join(lead, "doc_id").select("node", "text")
@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Documents with the same shingle set form one node. Bands of minima propose links between each node
     and the first node of its bucket; the packed low bits estimate their similarity, and full sets decide.
-    After the links are joined into groups, buckets that still hold several groups are compared across
+    After a round of joining links into groups, buckets that still hold several groups are compared across
     groups. So a group of thousands of copies never turns into all its pairs, and no link between groups is lost.
     """
     limit = percent / 100
@@ -162,11 +162,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pairs = (members.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
              .join(packed.toDF("a", "bits_a"), "a").join(packed.toDF("b", "bits_b"), "b")
              .where(estimated_similarity("bits_a", "bits_b") >= limit).select("a", "b"))
-    links = stored(_confirmed(pairs, docs, nodes, shingle_words, percent), "links")
-    groups = connected_components(links)
+    links = stored(_confirmed(pairs, docs, nodes, shingle_words, percent), "links", narrow=True)
+    # One round joins nearly all of a group; what it leaves in parts is only compared once more.
+    parts = connected_components(links, rounds=1).groupBy("node").agg(F.min("component").alias("component"))
 
     # Members were compared with the first of their bucket only; compare those that are still in different groups.
-    apart = (members.where("size > 2").join(groups, "node", "left")
+    apart = (members.where("size > 2").join(parts, "node", "left")
              .select("band", "node", F.coalesce("component", "node").alias("group")))
     mixed = apart.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     apart = stored(apart.join(mixed.select("band"), "band").join(packed, "node"), "apart")
@@ -174,9 +175,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     across = (left.join(right, (left["band"] == right["band"]) & (F.col("group_a") < F.col("group_b"))
                         & (estimated_similarity("packed_a", "packed_b") >= limit))
               .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    more = stored(_confirmed(across, docs, nodes, shingle_words, percent), "links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    more = stored(_confirmed(across, docs, nodes, shingle_words, percent), "links", narrow=True)
+    groups = connected_components(links.unionByName(more))
 
     lead = nodes.select("node", "lead", "copies").join(groups, "node", "left")
     lowest = lead.where("component is not null").groupBy("component").agg(F.min("lead").alias("lowest"))
