@@ -71,10 +71,10 @@ def normalize_site_id(raw, width: int = 8) -> Column:
     """Canonical gauge id: trim, drop a leading ``USGS-`` (any case) and one
     trailing ``.0``; an all-digit rest shorter than ``width`` is left-padded with
     zeros and never truncated. Anything else gives NULL."""
-    s = F.trim(col_(raw))
+    s = F.regexp_replace(col_(raw), r"^\s+|\s+\z", "")
     s = F.regexp_replace(s, r"^(?i)USGS-", "")
-    s = F.regexp_replace(s, r"\.0$", "")
-    digits = s.rlike(r"^[0-9]+$")
+    s = F.regexp_replace(s, r"\.0\z", "")
+    digits = s.rlike(r"^[0-9]+\z")
     padded = F.when(F.length(s) < width, F.lpad(s, width, "0")).otherwise(s)
     return F.when(digits, padded)
 

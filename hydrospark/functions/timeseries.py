@@ -42,7 +42,7 @@ ADF_TAU_MAX = 2.74
 ADF_TAU_MIN = -18.83
 ADF_TAU_STAR = -1.61
 ADF_SMALL_P = [2.1659, 1.4412, 0.038269]
-ADF_LARGE_P = [1.7339, 0.93202 * 1e-1, -0.12745 * 1e-1, -0.010368 * 1e-2]
+ADF_LARGE_P = [1.7339, 0.93202, -0.12745, -0.010368]
 # MacKinnon (2010) critical values with a constant: b0 + b1/T + b2/T^2 + b3/T^3 for 1, 5 and 10 percent.
 ADF_CRITICAL = {"1%": [-3.43035, -6.5393, -16.786, -79.433], "5%": [-2.86154, -2.8903, -4.234, -40.040],
                 "10%": [-2.56677, -1.5384, -2.809, 0.0]}
@@ -188,25 +188,25 @@ def shapiro_wilk(x: np.ndarray) -> tuple[float | None, float | None]:
     return w, normal_sf(z)
 
 
-def _loess(y: np.ndarray, span: int, weights: np.ndarray | None = None, degree: int = 1) -> np.ndarray:
-    """Local linear LOESS with tricube weights over ``span`` nearest points."""
+def _loess(y: np.ndarray, span: int, weights: np.ndarray | None = None, degree: int = 1, beyond: int = 0) -> np.ndarray:
+    """Local linear LOESS with tricube weights over ``span`` nearest points, also at ``beyond`` places before and after."""
     n = len(y)
     t = np.arange(n, dtype=float)
     span = max(min(span, n), degree + 2)
-    out = np.empty(n)
+    out = np.empty(n + 2 * beyond)
     w_rob = np.ones(n) if weights is None else weights
-    for i in range(n):
+    for i in range(-beyond, n + beyond):
         d = np.abs(t - i)
         h = np.partition(d, span - 1)[span - 1]
         h = max(h, 1e-12) * (1.0 if span < n else (span / n))
         w = np.clip(1 - (d / (h * 1.000001)) ** 3, 0, None) ** 3 * w_rob
         if w.sum() <= 0:
-            out[i] = y[i]
+            out[i + beyond] = y[min(max(i, 0), n - 1)]
             continue
         X = np.column_stack([np.ones(n), t - i])
         W = w[:, None]
         beta = np.linalg.lstsq(X * np.sqrt(W), y * np.sqrt(w), rcond=None)[0]
-        out[i] = beta[0]
+        out[i + beyond] = beta[0]
     return out
 
 
@@ -231,18 +231,17 @@ def stl(x: np.ndarray, period: int = 12, seasonal: int = 7, inner: int = 2, oute
     for _ in range(outer + 1):
         for _ in range(inner):
             detr = x - trend
-            cycle = np.zeros(n)
-            for p in range(period):
-                idx = np.arange(p, n, period)
-                if len(idx) == 0:
-                    continue
-                cycle[idx] = _loess(detr[idx], n_s, rob[idx]) if len(idx) > 2 else detr[idx]
+            # Each cycle is smoothed and extended by one period at both ends, so that the averages below need no padding.
+            cycle = np.zeros(n + 2 * period)
+            for p in range(min(period, n)):
+                part, w = detr[p::period], rob[p::period]
+                cycle[p::period][:len(part) + 2] = (_loess(part, n_s, w, beyond=1) if len(part) > 2
+                                                    else np.concatenate([part[:1], part, part[-1:]]))
             # Low-pass filter of the cycle: moving averages of period, period and 3, then LOESS.
-            lp = np.convolve(cycle, np.ones(period) / period, mode="same")
-            lp = np.convolve(lp, np.ones(period) / period, mode="same")
-            lp = np.convolve(lp, np.ones(3) / 3, mode="same")
-            lp = _loess(lp, n_l)
-            season = cycle - lp
+            lp = cycle
+            for width in (period, period, 3):
+                lp = np.convolve(lp, np.ones(width) / width, mode="valid")
+            season = cycle[period:period + n] - _loess(lp, n_l)
             trend = _loess(x - season, n_t, rob)
         resid = x - trend - season
         h = 6 * np.median(np.abs(resid))

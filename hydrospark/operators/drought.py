@@ -62,8 +62,10 @@ def standardized_index(monthly: DataFrame, keys: Sequence[str], scales: Sequence
     cal = Window.partitionBy(*keys, "scale", F.month("month"))
     top_rank = F.count("*").over(cal.orderBy("acc").rangeBetween(Window.unboundedPreceding, 0))
     n = F.count("*").over(cal)
-    return m.select(*keys, "month", "scale", value, "acc",
-                    inverse_normal(top_rank / (n + F.lit(1))).alias("ssi"))
+    # The rank becomes a column first; the polynomial below would otherwise repeat its windows at each mention.
+    ranked = m.select(*keys, "month", "scale", value, "acc", top_rank.alias("top_rank"), n.alias("n_ranked"))
+    return ranked.select(*keys, "month", "scale", value, "acc",
+                         inverse_normal(F.col("top_rank") / (F.col("n_ranked") + F.lit(1))).alias("ssi"))
 
 
 def index_class(ssi) -> Column:

@@ -36,8 +36,11 @@ def read_attribute_tables(spark: SparkSession, paths: Sequence[str], key: str =
     string); rows whose attributes are all NULL are dropped."""
     out = None
     for p in paths:
-        t = spark.read.option("header", "true").option("sep", sep).option("inferSchema", "true").csv(p)
-        t = t.withColumn(key, F.col(key).cast("string"))
+        # The id is never inferred: as a number it would lose its leading zeros.
+        reader = spark.read.option("header", "true").option("sep", sep)
+        schema = ", ".join(f"`{c}` {'string' if c == key else kind}"
+                           for c, kind in reader.option("inferSchema", "true").csv(p).dtypes)
+        t = spark.read.option("header", "true").option("sep", sep).schema(schema).csv(p)
         out = t if out is None else out.join(t, key, "full")
     attrs = [c for c in out.columns if c != key]
     if not attrs:
@@ -249,13 +252,9 @@ def reconcile_stations(left: DataFrame, right: DataFrame, key: str = "site_id")
     return j.withColumn("origin", origin).drop("_l", "_r")
 
 
-def attach_metadata(df: DataFrame, dim: DataFrame, key: str = "site_id", max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Many-to-one left join of a dimension. The dimension is broadcast only
-    when its row count is at most ``max_broadcast_rows``; larger ones join by
-    shuffle."""
-    n = dim.limit(max_broadcast_rows + 1).count()
-    d = F.broadcast(dim) if n <= max_broadcast_rows else dim
-    return df.join(d, key, "left")
+def attach_metadata(df: DataFrame, dim: DataFrame, key: str = "site_id") -> DataFrame:
+    """Many-to-one left join of a dimension; Spark picks the join from its measured size."""
+    return df.join(dim, key, "left")
 
 
 def subset_basins(df: DataFrame, ids: DataFrame, key: str = "basin_id") -> DataFrame:
@@ -332,16 +331,26 @@ def union_sources(frames: Sequence[DataFrame], source_names: Sequence[str] | Non
 
 
 def overlay_series(base: DataFrame, new: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Rows of ``new`` replace rows of ``base`` at the same key and time; the rest of ``base`` stays."""
-    keys = list(keys)
-    kept = base.join(new.select(*keys, ts), [*keys, ts], "left_anti")
-    return kept.unionByName(new, allowMissingColumns=True)
+    """Values of ``new`` replace those of ``base`` at the same key and time. A NULL new value leaves the stored one."""
+    on = [*keys, ts]
+    names = [*base.columns, *(c for c in new.columns if c not in base.columns)]
+    renamed = new.select(*on, *(F.col(c).alias(f"_new_{c}") for c in new.columns if c not in on))
+    both = base.join(renamed, on, "full")
+
+    def cell(name: str) -> Column:
+        sides = [F.col(f"_new_{name}")] * (name in new.columns) + [F.col(name)] * (name in base.columns)
+        return F.coalesce(*sides).alias(name)
+
+    return both.select(*(F.col(c) if c in on else cell(c) for c in names))
 
 
 def to_utc(df: DataFrame, ts: str, zone: str | Column) -> DataFrame:
-    """Local wall-clock times in ``zone`` (a name, or a column of names) to UTC."""
+    """Times to UTC. A time with an offset (``+01:00`` or ``Z``) is taken as it says, any other as wall-clock time in
+    ``zone`` (a name, or a column of names). Text that is no time becomes NULL."""
     z = zone if isinstance(zone, Column) else F.lit(zone)
-    return df.withColumn(ts, F.to_utc_timestamp(F.col(ts), z))
+    text, parsed = F.col(ts).cast("string"), F.col(ts).try_cast("timestamp")
+    return df.withColumn(ts, F.when(text.rlike(r"\d(Z|[+-]\d\d:?\d\d)$") & text.contains(":"), parsed)
+                         .otherwise(F.to_utc_timestamp(parsed, z)))
 
 
 # Unit factors to SI: (quantity, unit) -> multiplier.
@@ -468,15 +477,13 @@ def fill_simple(df: DataFrame, keys: Sequence[str], ts: str, value: str, method:
 
 
 def regularize(df: DataFrame, keys: Sequence[str], ts: str, seconds: int = 900) -> DataFrame:
-    """Snap readings to the nearest multiple of ``seconds`` and put every
-    series on its full grid from first to last slot (empty slots NULL)."""
+    """Put every series on its full grid of multiples of ``seconds``, from its first to its last reading on the grid.
+    Slots without a reading are NULL; readings off the grid are dropped, repeated ones averaged."""
     from hydrospark.operators.grid import time_grid
 
     keys = list(keys)
     step = seconds * 1_000_000
-    m = F.unix_micros(F.col(ts))
-    snapped = F.timestamp_micros(F.round(m / F.lit(step)).cast("long") * F.lit(step))
-    d = df.withColumn(ts, snapped)
+    d = df.filter(F.unix_micros(F.col(ts)) % step == 0)
     vals = [c for c in df.columns if c not in keys and c != ts]
     d = d.groupBy(*keys, ts).agg(*[F.avg(c).alias(c) for c in vals])
     b = d.groupBy(*keys).agg(F.min(ts).alias("_t0"), F.max(ts).alias("_t1"))

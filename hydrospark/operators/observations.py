@@ -22,12 +22,12 @@ def latest_readings(readings: DataFrame, keys=READING_KEYS, order: str = "arriva
     """One row per key: the delivery with the largest ``order`` value.
 
     Adds ``missing`` (value null, NaN or -999999) and ``clean`` (the value with
-    missing turned into NULL).
+    missing turned into NULL). Columns are picked one by one, so those that a query doesn't
+    use drop out, and without text columns the rows are hashed instead of sorted.
     """
     rest = [c for c in readings.columns if c not in keys]
     kept = (readings.groupBy(*keys)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_r"))
-            .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]))
+            .agg(*[(F.max(c) if c == order else F.max_by(c, order)).alias(c) for c in rest]))
     return kept.withColumn("missing", is_missing("value")).withColumn("clean", clean_value("value"))
 
 

@@ -49,8 +49,8 @@ def build_session(master: str = "local[*]", app: str = "hydrospark",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. Only when it is unset (a
-    local session, as in tests) is a fresh local folder created and used.
+    On a cluster this must be set to shared storage, or an error is raised. Only a
+    local session without the setting, as in tests, gets a fresh local folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
@@ -58,6 +58,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return path
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="hydrospark-ckpt-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir()

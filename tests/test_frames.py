@@ -32,8 +32,7 @@ def test_read_attribute_tables_full_join(spark, tmp_path):
     (tmp_path / "b.txt").write_text("gauge_id;area\n01013500;2252.7\n09999999;5.0\n")
     df = fr.read_attribute_tables(spark, [str(tmp_path / "a.txt"), str(tmp_path / "b.txt")])
     got = {r.gauge_id: (r.p_mean, r.area) for r in df.collect()}
-    assert got == {"1013500": (3.1, 2252.7), "9999999": (None, 5.0)} or \
-        got == {"01013500": (3.1, 2252.7), "09999999": (None, 5.0)}
+    assert got == {"01013500": (3.1, 2252.7), "09999999": (None, 5.0)}
 
 
 def test_flatten_site_geojson(spark):
@@ -117,7 +116,7 @@ def test_reconcile_attach_subset_missing(spark):
     assert got == {"a": "left", "b": "both", "c": "right"}
     with pytest.raises(ValueError):
         fr.reconcile_stations(left.unionByName(left), right)
-    assert fr.attach_metadata(left, right, max_broadcast_rows=1).count() == 2
+    assert fr.attach_metadata(left, right).count() == 2
     assert [r.site_id for r in fr.subset_basins(left, right, "site_id").collect()] == ["b"]
     assert [r.site_id for r in fr.missing_stations(right, left).collect()] == ["c"]
 
@@ -142,6 +141,11 @@ def test_union_overlay_units(spark):
     b = spark.createDataFrame([("s", 2, 20.0), ("s", 3, 30.0)], "k string, t int, v double")
     got = {r.t: r.v for r in fr.overlay_series(a, b, ["k"], "t").collect()}
     assert got == {1: 1.0, 2: 20.0, 3: 30.0}
+    empty = spark.createDataFrame([("s", 2, None)], "k string, t int, v double")
+    assert {r.t: r.v for r in fr.overlay_series(a, empty, ["k"], "t").collect()} == {1: 1.0, 2: 2.0}
+    times = spark.createDataFrame([("2024-01-02T12:00:00+01:00",), ("2024-01-02 12:00:00",), ("soon",)], "t string")
+    utc = [r.t for r in fr.to_utc(times, "t", "America/Denver").collect()]
+    assert utc == [dt.datetime(2024, 1, 2, 11), dt.datetime(2024, 1, 2, 19), None]
     assert fr.union_sources([a, b], ["obs", "sim"]).filter("source = 'sim'").count() == 2
     r = spark.range(1).select(fr.convert_units(F.lit(1.0), "flow", "m3/s", "ft3/s").alias("x"),
                               fr.convert_units(F.lit(212.0), "temperature", "F", "C").alias("c")).first()
@@ -171,7 +175,7 @@ def test_rank_bins_fill_regularize(spark):
     g = spark.createDataFrame([("s", ts(0), 1.0), ("s", ts(15), None), ("s", ts(30), 3.0)],
                               "k string, t timestamp, v double")
     assert [r.v for r in fr.fill_simple(g, ["k"], "t", "v").orderBy("t").collect()] == [1.0, 1.0, 3.0]
-    irregular = spark.createDataFrame([("s", ts(0) + dt.timedelta(seconds=20), 1.0), ("s", ts(45), 2.0)],
+    irregular = spark.createDataFrame([("s", ts(0), 1.0), ("s", ts(15) + dt.timedelta(seconds=20), 9.0), ("s", ts(45), 2.0)],
                                       "k string, t timestamp, v double")
     reg = fr.regularize(irregular, ["k"], "t").orderBy("t").collect()
     assert [r.t for r in reg] == [ts(0), ts(15), ts(30), ts(45)] and [r.v for r in reg] == [1.0, None, None, 2.0]

@@ -196,3 +196,23 @@ def test_segment_rating_matches_numpy(spark):
         want = float(np.interp(q, qs, ss))
         assert math.isclose(got[q][1], want, rel_tol=1e-12)
         assert (got[q][0] is None) == (q < 0 or q > 1000)
+
+
+def test_adf_p_value_is_continuous_where_its_two_curves_meet():
+    low, high = ts.adf_pvalue(ts.ADF_TAU_STAR - 1e-6), ts.adf_pvalue(ts.ADF_TAU_STAR + 1e-6)
+    assert abs(low - 0.478) < 1e-3 and abs(high - low) < 0.01
+
+
+def test_stl_recovers_a_sine_up_to_both_ends():
+    t = np.arange(120)
+    wave = 10 * np.sin(2 * np.pi * t / 12)
+    trend, season, rest = ts.stl(1000 + wave, 12)
+    assert np.abs(season - wave).max() < 0.5 and np.abs(trend - 1000).max() < 0.5
+
+
+def test_site_ids_lose_all_kinds_of_white_space(spark):
+    from pyspark.sql import functions as F
+
+    from hydrospark.functions.columns import normalize_site_id
+    ids = spark.createDataFrame([("\t8210000\n",), ("USGS-08210000 ",), ("82100x",)], "raw string")
+    assert [r[0] for r in ids.select(normalize_site_id(F.col("raw"))).collect()] == ["08210000", "08210000", None]
