@@ -18,7 +18,7 @@ from hydrospark.llm.samples import labelled_sample
 from hydrospark.llm.words import LETTERS, Words, find_words, mix, slices
 
 #: Labelled rows that the lexicon and the weights are fitted on, at most 1.1 times as many.
-TRAINING_ROWS = 8000
+TRAINING_ROWS = 4000
 #: Bytes of the word beginnings that may be learned, so that inflected forms count. 0 stands for whole words.
 STEMS = (0, 4, 5, 6)
 #: A term enters the lexicon if so many toxic documents hold it, and toxic ones do so many times as often as others.
@@ -125,12 +125,19 @@ def learn_lexicon(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     Copies of a text would make its other words look telling, so texts with the same two lowest word hashes count once.
     The term that explains the most toxic texts is taken first; texts with three known terms ask for no more.
     """
-    words = find_words(pc.utf8_lower(texts), LETTERS)
-    terms, owner = _terms(words), words.owner()
-    sketch = np.zeros(len(texts), np.uint64)
-    full = np.flatnonzero(words.count)
-    for salt in (1, 2):
-        sketch[full] = mix(sketch[full] + np.minimum.reduceat(mix(terms[:, 0] + np.uint64(salt)), words.first[:-1][full]))
+    parts, sketch, done = [], np.zeros(len(texts), np.uint64), 0
+    for part in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text"):
+        words = find_words(pc.utf8_lower(part.column("text")), LETTERS)
+        terms, full = _terms(words), np.flatnonzero(words.count)
+        for salt in (1, 2) if len(full) else ():
+            lowest = np.minimum.reduceat(mix(terms[:, 0] + np.uint64(salt)), words.first[:-1][full])
+            sketch[full + done] = mix(sketch[full + done] + lowest)
+        parts.append((terms, words.owner() + done))
+        done += part.num_rows
+    if not parts:
+        return np.zeros(0, np.uint64)
+    terms, owner = (np.concatenate(x) for x in zip(*parts))
+    del parts
     single = np.zeros(len(texts), bool)
     single[np.unique(sketch, return_index=True)[1]] = True
     use = single[owner]

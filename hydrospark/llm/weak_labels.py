@@ -155,7 +155,10 @@ def classify_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     model = estimate_accuracies(cast, np.array([r["n"] for r in rows], float))
     sample = labelled_sample(docs.select("doc_id", "text").where("text is not null"), TRAINING_ROWS)
     texts = sample["text"].combine_chunks()
-    scorer = fit_scorer(texts, model.posterior(votes(texts))) if len(sample) else LinearScorer(np.zeros(FEATURES))
+    scorer = LinearScorer(np.zeros(FEATURES))
+    if len(sample):
+        parts = slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text")
+        scorer = fit_scorer(texts, model.posterior(np.concatenate([votes(p.column("text")) for p in parts])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
