@@ -12,7 +12,7 @@ def _lowest_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
 
 
-def connected_components(links: DataFrame, rounds: int | None = None) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label linked nodes with the smallest node they can reach.
 
     ``links`` has the bigint columns a and b. Returns (node, component) for every node
@@ -20,9 +20,7 @@ def connected_components(links: DataFrame, rounds: int | None = None) -> DataFra
 
     Each round links every node's larger neighbours to its lowest one, then does the same
     with its lower neighbours. The number of links never grows, a node's links are never
-    gathered in one row, and the rounds grow with the logarithm of a chain's length. After ``rounds``
-    rounds, if given, the labels are taken as they are: groups may still be in parts, but never hold
-    nodes that aren't connected; a node may then have several labels.
+    gathered in one row, and the rounds grow with the logarithm of a chain's length.
     """
     links, before = links.where("a <> b").select("a", "b"), None
     while True:
@@ -32,9 +30,8 @@ def connected_components(links: DataFrame, rounds: int | None = None) -> DataFra
         low = _lowest_neighbour(large)
         links = stored(large.join(low, "a").where("b <> low").select("b", F.col("low").alias("c"))
                        .toDF("a", "b").unionByName(low.toDF("a", "b")).where("a <> b").distinct(), "links", narrow=True)
-        rounds = rounds and rounds - 1
-        now = None if rounds is not None else links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if rounds == 0 or now and now == before:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now[0] == 0 or now == before:
             found = links.toDF("node", "component")
             return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
         before = now

@@ -144,8 +144,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Documents with the same shingle set form one node. Bands of minima propose links between each node
     and the first node of its bucket; the packed low bits estimate their similarity, and full sets decide.
-    After a round of joining links into groups, buckets that still hold several groups are compared across
-    groups. So a group of thousands of copies never turns into all its pairs, and no link between groups is lost.
+    Once links are joined into groups, buckets that still hold several groups are compared across groups. So a group of thousands of copies never turns into all its pairs, and no link between groups is lost.
     """
     limit = percent / 100
     limit -= ERRORS * (limit * (1 - limit) / (BANDS * ROWS)) ** 0.5 / (1 - 2.0 ** -BITS)
@@ -163,8 +162,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
              .join(packed.toDF("a", "bits_a"), "a").join(packed.toDF("b", "bits_b"), "b")
              .where(estimated_similarity("bits_a", "bits_b") >= limit).select("a", "b"))
     links = stored(_confirmed(pairs, docs, nodes, shingle_words, percent), "links", narrow=True)
-    # One round joins nearly all of a group; what it leaves in parts is only compared once more.
-    parts = connected_components(links, rounds=1).groupBy("node").agg(F.min("component").alias("component"))
+    parts = connected_components(links)
 
     # Members were compared with the first of their bucket only; compare those that are still in different groups.
     apart = (members.where("size > 2").join(parts, "node", "left")
@@ -176,9 +174,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                         & (estimated_similarity("packed_a", "packed_b") >= limit))
               .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     more = stored(_confirmed(across, docs, nodes, shingle_words, percent), "links", narrow=True)
-    groups = connected_components(links.unionByName(more))
-
-    lead = nodes.select("node", "lead", "copies").join(groups, "node", "left")
+    # These few links join whole groups, so only the groups' own labels need another search.
+    for end in "ab":
+        labels = parts.toDF(end, "component")
+        more = more.join(labels, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = connected_components(more).toDF("part", "whole")
+
+    lead = nodes.select("node", "lead", "copies").join(parts, "node", "left")
+    lead = (lead.join(joined, F.coalesce("component", "node") == F.col("part"), "left")
+            .withColumn("component", F.coalesce("whole", "component")))
     lowest = lead.where("component is not null").groupBy("component").agg(F.min("lead").alias("lowest"))
     found = (lead.where("copies > 1 or component is not null").join(lowest, "component", "left")
              .select(F.col("node").alias("digest"), F.coalesce("lowest", "lead").alias("component_id")))
