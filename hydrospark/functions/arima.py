@@ -48,8 +48,12 @@ def difference(x: np.ndarray, d: int, D: int, s: int) -> np.ndarray:
     return z
 
 
-def fit(x, order=(1, 0, 0), seasonal=(0, 0, 0, 0)) -> ArimaFit:
-    """Fit (p, d, q) x (P, D, Q, s) to ``x``; raises ValueError when too short."""
+def fit(x, order=(1, 0, 0), seasonal=(0, 0, 0, 0), first: int = 0) -> ArimaFit:
+    """Fit (p, d, q) x (P, D, Q, s) to ``x``; raises ValueError when too short.
+
+    Values before position ``first`` only serve as history, so that several
+    orders can be fitted to, and scored on, the same values.
+    """
     p, d, q = order
     P, D, Q, s = seasonal
     s = s or 1
@@ -67,7 +71,9 @@ def fit(x, order=(1, 0, 0), seasonal=(0, 0, 0, 0)) -> ArimaFit:
         X = np.column_stack([np.ones(n - long_ar)] + [z[long_ar - k: n - k] for k in range(1, long_ar + 1)])
         beta, *_ = np.linalg.lstsq(X, z[long_ar:], rcond=None)
         e[long_ar:] = z[long_ar:] - X @ beta
-    start = max(ar_lags + ma_lags + [0]) + (long_ar if ma_lags else 0)
+    start = max(max(ar_lags + ma_lags + [0]) + (long_ar if ma_lags else 0), first - (len(x) - n))
+    if n - start <= len(ar_lags) + len(ma_lags) + 1:
+        raise ValueError("series too short for this order")
     cols = [np.ones(n - start)]
     cols += [z[start - k: n - k] for k in ar_lags]
     cols += [e[start - k: n - k] for k in ma_lags]

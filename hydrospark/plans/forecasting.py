@@ -100,6 +100,8 @@ def sarima_forecast(spark: SparkSession, data_dir: str, steps: int = HORIZON) ->
 
 
 ORDER_GRID = list(itertools.product([0, 1, 2], [0, 1], [0, 1, 2]))
+# First value that every order of the grid can be scored on: one difference, two lags and six for the shocks.
+FIRST_SCORED = 9
 
 
 def _select_fn(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -107,7 +109,7 @@ def _select_fn(pdf: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for p, d, q in ORDER_GRID:
         try:
-            f = arima.fit(x, (p, d, q))
+            f = arima.fit(x, (p, d, q), first=FIRST_SCORED)
             if not np.isfinite(f.aic):
                 continue
             rows.append((p, d, q, f.aic, f.nobs))
@@ -123,7 +125,7 @@ def _select_fn(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def select_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """AIC of ARIMA(p, d, q) for p, q in 0..2 and d in 0..1 per basin's monthly
-    flow, failed fits skipped, and the lowest-AIC order flagged."""
+    flow, all on the same months, failed fits skipped, and the lowest-AIC order flagged."""
     return _monthly(spark, data_dir).groupBy("basin_id").applyInPandas(
         _select_fn, "basin_id string, p int, d int, q int, aic double, nobs long, best boolean")
 

@@ -4,12 +4,14 @@ metadata, check curve shape and rate model flows to stage."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrospark.functions.columns import CFS_PER_CMS, METRES_PER_FOOT
 from hydrospark.operators.rating import latest_curves, rate_flows
+from hydrospark.session import scratch_path
 from hydrospark.sources.rdb import header_metadata, rating_knots
 from hydrospark.sources.rdb import rating_line_counts as _line_counts
 from hydrospark.sources.tables import Tables
@@ -27,6 +29,25 @@ def rating_curve_build(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("stage") * METRES_PER_FOOT).alias("gauge_height_m"))
 
 
+def invert_rating(knots: DataFrame) -> DataFrame:
+    """Discharge-to-stage table: the median stage of each file's distinct discharges."""
+    keys = ["file_id", "site_id", "rating_type", "model_reach_id", "discharge_cfs"]
+    x = knots.groupBy(*keys).agg(F.median("gauge_height_ft").alias("gauge_height_ft"))
+    return x.withColumns({"discharge_cms": F.col("discharge_cfs") / CFS_PER_CMS,
+                          "gauge_height_m": F.col("gauge_height_ft") * METRES_PER_FOOT})
+
+
+def inverse_rating(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the discharge-to-stage table of every rating file and return the written table.
+
+    Without ``out_dir`` it goes to a new folder in the cluster's shared one.
+    """
+    path = os.path.join(out_dir, "inverse_rating") if out_dir else scratch_path(spark, f"inverse_rating-{uuid.uuid4().hex}")
+    table = invert_rating(rating_curve_build(spark, data_dir))
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def rating_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: data lines, lines dropped as invalid, repeated lines and knots kept."""
     return _line_counts(Tables(spark, data_dir).rating_files)
@@ -165,6 +186,12 @@ SELECT k.file_id, k.site_id, k.rating_type, g.reach_id AS model_reach_id, k.stag
        k.discharge AS discharge_cfs, k.discharge / 35.3146667215 AS discharge_cms, k.stage * 0.3048 AS gauge_height_m
 FROM k LEFT JOIN gauge_sites g ON g.site_id = k.site_id"""
 
+INVERSE_RATING_SQL = f"""WITH {_KNOTS_SQL.strip()}
+SELECT k.file_id, k.site_id, k.rating_type, g.reach_id AS model_reach_id, k.discharge AS discharge_cfs,
+       median(k.stage) AS gauge_height_ft, k.discharge / 35.3146667215 AS discharge_cms,
+       median(k.stage) * 0.3048 AS gauge_height_m
+FROM k LEFT JOIN gauge_sites g ON g.site_id = k.site_id GROUP BY 1, 2, 3, 4, 5"""
+
 RATING_QUALITY_SQL = f"""WITH {_KNOTS_SQL.strip()},
 s AS (SELECT *, discharge - lag(discharge) OVER (PARTITION BY file_id ORDER BY stage, discharge) AS step FROM k)
 SELECT file_id, site_id, count(*) AS points, min(stage) AS min_stage_ft, max(stage) AS max_stage_ft,

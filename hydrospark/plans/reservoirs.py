@@ -265,55 +265,49 @@ def seasonal_variability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drought_skill(spark: SparkSession, data_dir: str, levels=tuple(DROUGHT_LEVELS)) -> DataFrame:
-    """Agreement of index drought days with storage-stress days, per reservoir,
-    drought level and stress condition: overlap days, precision (share of
-    drought days under stress) and recall (share of stress days flagged)."""
+    """Agreement of index drought months with storage-stress months, per
+    reservoir, drought level and stress condition: overlap, precision (share of
+    drought months under stress) and recall (share of stress months flagged).
+
+    A month is under stress if any of its valid days meets the condition.
+    """
     d = stress_flags(daily_index(_days(spark, data_dir)))
+    m = d.groupBy(KEY, "month").agg(F.max("ssi").alias("ssi"), *[F.max(c).alias(c) for c in STRESS_CONDITIONS])
     lv = F.explode(F.array(*[F.lit(float(v)) for v in levels])).alias("level")
     st = F.explode(F.array(*[F.struct(F.lit(c).alias("condition"), F.col(c).alias("stress"))
                              for c in STRESS_CONDITIONS])).alias("s")
-    x = d.select(KEY, "ssi", st).select(KEY, "ssi", "s.condition", "s.stress").select("*", lv)
+    x = m.select(KEY, "ssi", st).select(KEY, "ssi", "s.condition", "s.stress").select("*", lv)
     dry = F.coalesce(F.col("ssi") <= F.col("level"), F.lit(False))
     a = x.groupBy(KEY, "level", "condition").agg(
-        F.count_if(dry).alias("drought_days"), F.count_if(F.col("stress")).alias("stress_days"),
-        F.count_if(dry & F.col("stress")).alias("overlap_days"))
-    return a.select(KEY, "level", "condition", "drought_days", "stress_days", "overlap_days",
-                    F.when(F.col("drought_days") > 0, F.col("overlap_days") / F.col("drought_days"))
-                    .alias("precision"),
-                    F.when(F.col("stress_days") > 0, F.col("overlap_days") / F.col("stress_days")).alias("recall"))
+        F.count_if(dry).alias("drought_months"), F.count_if(F.col("stress")).alias("stress_months"),
+        F.count_if(dry & F.col("stress")).alias("overlap_months"))
+    overlap = F.col("overlap_months")
+    return a.select(KEY, "level", "condition", "drought_months", "stress_months", "overlap_months",
+                    F.when(F.col("drought_months") > 0, overlap / F.col("drought_months")).alias("precision"),
+                    F.when(F.col("stress_months") > 0, overlap / F.col("stress_months")).alias("recall"))
 
 
-# Operating thresholds: (name, variable, percentile, side of the threshold that maps to its condition).
+# Operating thresholds: (name, variable, percentile, special condition whose release answers it).
 OPERATING_THRESHOLDS = [
-    ("low_inflow", "inflow_cfs", 0.25, "at_or_below"),
-    ("high_inflow", "inflow_cfs", 0.75, "at_or_above"),
-    ("critical_inflow", "inflow_cfs", 0.10, "at_or_below"),
-    ("low_storage", "pct_full", 0.25, "at_or_below"),
-    ("high_storage", "pct_full", 0.75, "at_or_above"),
+    ("low_inflow", "inflow_cfs", 0.25, "drought"),
+    ("high_inflow", "inflow_cfs", 0.75, "refill"),
+    ("critical_inflow", "inflow_cfs", 0.10, "drought"),
+    ("low_storage", "pct_full", 0.25, "conservation"),
+    ("high_storage", "pct_full", 0.75, "spillway"),
 ]
 
 
 def operating_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five inflow and storage percentile thresholds per reservoir, each with the
-    days and mean release on its side of the threshold."""
-    d = _days(spark, data_dir)
-    p = d.groupBy(KEY).agg(F.percentile("inflow_cfs", [0.10, 0.25, 0.75]).alias("iq"),
-                           F.percentile("pct_full", [0.25, 0.75]).alias("sq"))
-    pos = {("inflow_cfs", 0.10): F.col("iq")[0], ("inflow_cfs", 0.25): F.col("iq")[1],
-           ("inflow_cfs", 0.75): F.col("iq")[2], ("pct_full", 0.25): F.col("sq")[0],
-           ("pct_full", 0.75): F.col("sq")[1]}
-    x = d.join(p, KEY)
-    rows = []
-    for name, var, q, side in OPERATING_THRESHOLDS:
-        thr = pos[(var, q)]
-        hit = F.col(var) <= thr if side == "at_or_below" else F.col(var) >= thr
-        rows.append(F.struct(F.lit(name).alias("threshold"), F.lit(var).alias("variable"),
-                             F.lit(q * 100).alias("percentile"), F.lit(side).alias("side"),
-                             thr.alias("value"), hit.alias("hit")))
-    y = x.select(KEY, "release_cfs", F.explode(F.array(*rows)).alias("t")).select(KEY, "release_cfs", "t.*")
-    return y.groupBy(KEY, "threshold", "variable", "percentile", "side").agg(
-        F.first("value").alias("value"), F.count_if("hit").alias("days"),
-        F.avg(F.when(F.col("hit"), F.col("release_cfs"))).alias("mean_release"))
+    days and mean release of the special condition it maps to (NULL without such days)."""
+    values = [F.percentile(var, q).alias(name) for name, var, q, _ in OPERATING_THRESHOLDS]
+    answers = [F.struct(F.count_if(c).alias("days"), F.avg(F.when(F.col(c), F.col("release_cfs"))).alias("mean_release"))
+               .alias(f"in_{c}") for c in SPECIAL_CONDITIONS]
+    a = special_flags(_days(spark, data_dir)).groupBy(KEY).agg(*values, *answers)
+    rows = [F.struct(F.lit(name).alias("threshold"), F.lit(var).alias("variable"), F.lit(q * 100).alias("percentile"),
+                     F.col(name).alias("value"), F.lit(c).alias("condition"), F.col(f"in_{c}.days").alias("days"),
+                     F.col(f"in_{c}.mean_release").alias("mean_release")) for name, var, q, c in OPERATING_THRESHOLDS]
+    return a.select(KEY, F.explode(F.array(*rows)).alias("t")).select(KEY, "t.*")
 
 
 # --- adaptive release and summary ------------------------------------------------------------
@@ -329,7 +323,7 @@ def _knots(factors: DataFrame, kind: str, prefix: str) -> DataFrame:
     return k.select(KEY, F.col("k.center").alias(prefix + "_x"), F.col("k.factor").alias(prefix + "_y"))
 
 
-def adaptive_release(spark: SparkSession, data_dir: str, min_count: int = 3) -> DataFrame:
+def adaptive_release(spark: SparkSession, data_dir: str, min_count: int = 3, min_months: int = 24) -> DataFrame:
     """Monthly release recommendation per reservoir.
 
     Base release: the typical release of the zone whose band holds the month's
@@ -338,6 +332,7 @@ def adaptive_release(spark: SparkSession, data_dir: str, min_count: int = 3) ->
     clipped to [0.5, 1.5]; with fewer than two knots, _clip(1 + 0.05 z, 0.7, 1.3).
     Storage factor: piecewise-linear on the storage bins' mean percent full,
     clipped to [0.6, 1.4]; with fewer than two knots, _clip(0.85 + 0.003 p, 0.7, 1.3).
+    Reservoirs with fewer than ``min_months`` months of record take the rules for missing knots.
     The two combine with the release-driver weights (0.5 each when undefined).
     """
     t = Tables(spark, data_dir)
@@ -349,6 +344,8 @@ def adaptive_release(spark: SparkSession, data_dir: str, min_count: int = 3) ->
     m = daily_index(days).groupBy(KEY, "month").agg(F.avg("pct_full").alias("pct_full"),
                                                     F.avg("storage_af").alias("storage_af"),
                                                     F.first("ssi").alias("ssi"))
+    enough = m.groupBy(KEY).agg(F.count("*").alias("months")).filter(F.col("months") >= min_months)
+    fac = fac.join(enough, KEY, "left_semi")
     dr = release_drivers(spark, data_dir).groupBy(KEY).agg(
         F.first(F.when(F.col("driver") == "inflow", F.col("weight")), ignorenulls=True).alias("w_in"),
         F.first(F.when(F.col("driver") == "storage", F.col("weight")), ignorenulls=True).alias("w_st"))
@@ -371,6 +368,24 @@ def adaptive_release(spark: SparkSession, data_dir: str, min_count: int = 3) ->
                     (F.col("base_release_cfs") * comb).alias("adaptive_release_cfs"))
 
 
+def summarize_releases(releases: DataFrame) -> DataFrame:
+    """Per reservoir: months, mean and range of the recommended release, mean
+    percent full, share of dry months, and the months spent in each zone."""
+    r = F.col("adaptive_release_cfs")
+    whole = releases.groupBy(KEY).agg(
+        F.count("*").alias("months"), F.avg(r).alias("mean_release_cfs"), F.min(r).alias("min_release_cfs"),
+        F.max(r).alias("max_release_cfs"), F.avg("pct_full").alias("mean_pct_full"),
+        F.avg(F.coalesce(F.lower("category").contains("dry"), F.lit(False)).cast("int")).alias("dry_share"))
+    zones = releases.groupBy(KEY, "zone").agg(F.count("*").alias("months"))
+    zones = zones.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct("zone", "months"))).alias("zone_months"))
+    return whole.join(zones, KEY)
+
+
+def release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the recommended monthly releases of every reservoir."""
+    return summarize_releases(adaptive_release(spark, data_dir))
+
+
 def reservoir_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reservoir: a JSON document nesting its rule-curve zones,
     operating thresholds, release drivers, special conditions and seasonal

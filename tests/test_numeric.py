@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +217,30 @@ def test_site_ids_lose_all_kinds_of_white_space(spark):
     from hydrospark.functions.columns import normalize_site_id
     ids = spark.createDataFrame([("\t8210000\n",), ("USGS-08210000 ",), ("82100x",)], "raw string")
     assert [r[0] for r in ids.select(normalize_site_id(F.col("raw"))).collect()] == ["08210000", "08210000", None]
+
+
+def test_elastic_net_matches_its_closed_form(spark):
+    from pyspark.ml.feature import VectorAssembler
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=200)
+    x = (x - x.mean()) / x.std()
+    y = 200 * x + rng.normal(size=200) * 30
+    rows = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, target double")
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    got = attributes.penalized_fit(rows, 0.1, 0.5).coefficients[0]
+    assert got == pytest.approx(((x * y).mean() - 0.05) / (1 + 0.05), rel=1e-5)
+
+
+def test_chosen_order_does_not_depend_on_units():
+    from hydrospark.plans.forecasting import _select_fn
+    rng = np.random.default_rng(6)
+    x = np.zeros(240)
+    for k in range(1, 240):
+        x[k] = 0.7 * x[k - 1] + rng.normal()
+    months = pd.date_range("2000-01-01", periods=240, freq="MS")
+    best = []
+    for scale in (0.001, 1.0, 1000.0):
+        found = _select_fn(pd.DataFrame({"basin_id": "b", "month": months, "monthly_flow": x * scale}))
+        assert found["nobs"].nunique() == 1
+        best.append(tuple(found.loc[found["best"], ["p", "d", "q"]].iloc[0]))
+    assert len(set(best)) == 1
