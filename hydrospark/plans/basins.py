@@ -10,7 +10,6 @@ every per-basin window here is bounded by the number of days in a record
 from __future__ import annotations
 
 import datetime as dt
-import os
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.functions.columns import clean_flow
 from hydrospark.functions.distributions import t_pvalue
+from hydrospark.sources.products import product_folder, publish
 from hydrospark.sources.tables import Tables
 
 FEATURE_VARIABLES = ["prcp_mm", "tmax_c", "streamflow_cfs"]
@@ -280,11 +280,10 @@ def train_fitted_scaler(spark: SparkSession, data_dir: str, variables=FEATURE_VA
                     (scaled * F.col("std") + F.col("mean")).alias("restored"))
 
 
-def write_fitted_scaler(spark: SparkSession, data_dir: str, out_dir: str) -> int:
-    """Store the fitted statistics per basin and variable; returns the row count."""
-    path = os.path.join(out_dir, "scaler_stats")
-    fitted_scaler_stats(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).count()
+def write_fitted_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the fitted statistics per basin and variable and return the scaled rows."""
+    publish(fitted_scaler_stats(spark, data_dir), product_folder(spark, out_dir), "scaler_stats")
+    return train_fitted_scaler(spark, data_dir)
 
 
 def basin_training_set(spark: SparkSession, data_dir: str, lookback: int = 30) -> DataFrame:

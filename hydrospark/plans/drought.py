@@ -3,14 +3,13 @@ its wet/dry classes."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.operators.drought import INDEX_SCALES, index_class, monthly_means, standardized_index
 from hydrospark.plans.basins import basin_days
 from hydrospark.plans.common_sql import inverse_normal_sql
+from hydrospark.sources.products import product_folder, publish
 
 
 def monthly_basin_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +23,9 @@ def standardized_streamflow_index(spark: SparkSession, data_dir: str,
     return standardized_index(monthly_basin_flow(spark, data_dir), ["basin_id"], scales)
 
 
-def write_streamflow_index(spark: SparkSession, data_dir: str, out_dir: str) -> int:
-    """Write the monthly index table partitioned by scale; returns its row count."""
-    path = os.path.join(out_dir, "streamflow_index")
-    standardized_streamflow_index(spark, data_dir).write.mode("overwrite").partitionBy("scale").parquet(path)
-    return spark.read.parquet(path).count()
+def write_streamflow_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the monthly index table partitioned by scale and return the written table."""
+    return publish(standardized_streamflow_index(spark, data_dir), product_folder(spark, out_dir), "streamflow_index", ["scale"])
 
 
 def drought_category(spark: SparkSession, data_dir: str) -> DataFrame:

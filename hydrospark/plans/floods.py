@@ -11,6 +11,7 @@ from hydrospark.operators import flood as flood_ops
 from hydrospark.operators.observations import latest_values, stage_series
 from hydrospark.plans.common_sql import FLOOD_EVENTS as _FLOOD_EVENTS_CTE
 from hydrospark.plans.common_sql import KEPT_READINGS
+from hydrospark.sources.products import product_folder, publish
 from hydrospark.sources.tables import Tables
 
 
@@ -22,11 +23,9 @@ def flood_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return flood_ops.flood_events(stage_series(t.readings), t.gauge_sites)
 
 
-def write_flood_events(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the event table partitioned by level; returns the written rows."""
-    ev = flood_events(spark, data_dir)
-    ev.write.mode("overwrite").partitionBy("level").parquet(out_path)
-    return spark.read.parquet(out_path)
+def write_flood_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the flood events partitioned by level and return the written table."""
+    return publish(flood_events(spark, data_dir), product_folder(spark, out_dir), "flood_events", ["level"])
 
 
 def flood_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:

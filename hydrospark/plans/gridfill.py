@@ -8,8 +8,6 @@ slot; the ordered scans then run through the chunked helpers of
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from hydrospark.functions.columns import DISCHARGE, STAGE, epoch_micros, floor_t
 from hydrospark.operators.grid import time_grid
 from hydrospark.operators.observations import latest_values
 from hydrospark.operators.sequence import with_last_known
+from hydrospark.sources.products import product_folder, publish
 from hydrospark.sources.tables import Tables
 
 SLOT = 900  # 15 minutes
@@ -59,23 +58,25 @@ def gap_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill report of discharge and stage."""
+    return summarize_fill(time_filled(spark, data_dir))
+
+
+def summarize_fill(filled: DataFrame) -> DataFrame:
     """Grid slots, gap slots, filled and still-missing slots per site and parameter."""
-    f = time_filled(spark, data_dir)
-    a = f.groupBy(*KEYS).agg(F.count("*").alias("grid_slots"), F.count_if("was_gap").alias("missing_before"),
+    a = filled.groupBy(*KEYS).agg(F.count("*").alias("grid_slots"), F.count_if("was_gap").alias("missing_before"),
                              F.count_if("filled").alias("filled"))
     after = F.col("missing_before") - F.col("filled")
     return a.select(*KEYS, "grid_slots", "missing_before", "filled", after.alias("missing_after"),
                     (F.lit(100.0) * after / F.col("grid_slots")).alias("pct_missing_after"))
 
 
-def write_gap_fill(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
-    """Write the filled table partitioned by parameter and the fill report."""
-    filled_path = os.path.join(out_dir, "filled")
-    report_path = os.path.join(out_dir, "fill_report")
-    gap_fill_job(spark, data_dir).write.mode("overwrite").partitionBy("parameter_code").parquet(filled_path)
-    fill_report(spark, data_dir).write.mode("overwrite").parquet(report_path)
-    return {"filled": spark.read.parquet(filled_path).count(),
-            "fill_report": spark.read.parquet(report_path).count()}
+def write_gap_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the filled grid partitioned by parameter, then its fill report; returns the written grid."""
+    folder = product_folder(spark, out_dir)
+    filled = publish(time_filled(spark, data_dir), folder, "filled", ["parameter_code"])
+    publish(summarize_fill(filled), folder, "fill_report")
+    return filled.drop("was_gap")
 
 
 def interpolate_nearest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,6 @@ and model flow is converted from m3/s to cfs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from hydrospark.operators.grid import time_grid
 from hydrospark.operators.observations import hourly_mean
 from hydrospark.operators.rating import latest_curves, rate_flows
 from hydrospark.plans.common_sql import KEPT_READINGS
+from hydrospark.sources.products import product_folder, publish
 from hydrospark.sources.tables import Tables
 
 FORECAST_LEADS = 18
@@ -183,12 +182,10 @@ def model_stage_forecast(spark: SparkSession, data_dir: str, as_of=None, history
                     F.col("stage").alias("stage_ft"))
 
 
-def write_model_stage_forecast(spark: SparkSession, data_dir: str, out_dir: str, **kw) -> int:
-    """Write the hourly stage table clustered by reach; returns the row count."""
-    path = os.path.join(out_dir, "model_stage_forecast")
-    (model_stage_forecast(spark, data_dir, **kw).repartition("feature_id")
-     .sortWithinPartitions("feature_id", "valid_time").write.mode("overwrite").parquet(path))
-    return spark.read.parquet(path).count()
+def write_model_stage_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the hourly stage table clustered by reach and return the written table."""
+    table = model_stage_forecast(spark, data_dir).repartition("feature_id").sortWithinPartitions("feature_id", "valid_time")
+    return publish(table, product_folder(spark, out_dir), "model_stage_forecast")
 
 
 # --- verification ---------------------------------------------------------------------------

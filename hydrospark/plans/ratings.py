@@ -3,15 +3,13 @@ metadata, check curve shape and rate model flows to stage."""
 
 from __future__ import annotations
 
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrospark.functions.columns import CFS_PER_CMS, METRES_PER_FOOT
 from hydrospark.operators.rating import latest_curves, rate_flows
-from hydrospark.session import scratch_path
+from hydrospark.sources.products import product_folder, publish
 from hydrospark.sources.rdb import header_metadata, rating_knots
 from hydrospark.sources.rdb import rating_line_counts as _line_counts
 from hydrospark.sources.tables import Tables
@@ -38,14 +36,8 @@ def invert_rating(knots: DataFrame) -> DataFrame:
 
 
 def inverse_rating(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the discharge-to-stage table of every rating file and return the written table.
-
-    Without ``out_dir`` it goes to a new folder in the cluster's shared one.
-    """
-    path = os.path.join(out_dir, "inverse_rating") if out_dir else scratch_path(spark, f"inverse_rating-{uuid.uuid4().hex}")
-    table = invert_rating(rating_curve_build(spark, data_dir))
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    """Write the discharge-to-stage table of every rating file and return the written table."""
+    return publish(invert_rating(rating_curve_build(spark, data_dir)), product_folder(spark, out_dir), "inverse_rating")
 
 
 def rating_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +45,11 @@ def rating_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _line_counts(Tables(spark, data_dir).rating_files)
 
 
-def write_rating_table(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
-    """Write the knot table (partitioned by rating type) and the per-file line counts."""
-    knots = os.path.join(out_dir, "rating_knots")
-    counts = os.path.join(out_dir, "rating_line_counts")
-    rating_curve_build(spark, data_dir).write.mode("overwrite").partitionBy("rating_type").parquet(knots)
-    rating_line_counts(spark, data_dir).write.mode("overwrite").parquet(counts)
-    return {"rating_knots": spark.read.parquet(knots).count(),
-            "rating_line_counts": spark.read.parquet(counts).count()}
+def write_rating_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the knots (partitioned by rating type) and each file's line counts; returns the written knots."""
+    folder = product_folder(spark, out_dir)
+    publish(rating_line_counts(spark, data_dir), folder, "rating_line_counts")
+    return publish(rating_curve_build(spark, data_dir), folder, "rating_knots", ["rating_type"])
 
 
 def rating_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

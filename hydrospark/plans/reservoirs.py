@@ -409,7 +409,7 @@ def reservoir_operations_summary(spark: SparkSession, data_dir: str) -> DataFram
 def write_operations_summary(spark: SparkSession, data_dir: str, out_dir: str) -> int:
     """Write one JSON document per reservoir (text lines); returns the count."""
     path = os.path.join(out_dir, "reservoir_operations_summary")
-    reservoir_operations_summary(spark, data_dir).select("summary_json").write.mode("overwrite").text(path)
+    reservoir_operations_summary(spark, data_dir).select("summary_json").write.text(path)
     return spark.read.text(path).count()
 
 

@@ -3,13 +3,12 @@ table with categories, threshold checks and model-reach flags."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.functions.columns import is_truthy, normalize_site_id
 from hydrospark.operators.flood import THRESHOLD_COLUMNS, thresholds_valid
+from hydrospark.sources.products import product_folder, publish
 from hydrospark.sources.tables import Tables
 
 
@@ -70,17 +69,12 @@ def rejected_config_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized_config(Tables(spark, data_dir).gauge_config).filter(~F.col("valid"))
 
 
-def write_station_catalog(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
-    """Write the station table plus reports of unmatched and rejected ids; returns row counts."""
-    parts = {"stations": station_catalog_build(spark, data_dir),
-             "unmatched_ids": unmatched_config_ids(spark, data_dir),
-             "rejected_ids": rejected_config_ids(spark, data_dir)}
-    counts = {}
-    for name, df in parts.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
-    return counts
+def write_station_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the station table and reports of unmatched and rejected ids; returns the written stations."""
+    folder = product_folder(spark, out_dir)
+    publish(unmatched_config_ids(spark, data_dir), folder, "unmatched_ids")
+    publish(rejected_config_ids(spark, data_dir), folder, "rejected_ids")
+    return publish(station_catalog_build(spark, data_dir), folder, "stations")
 
 
 NORMALIZE_SITE_IDS_SQL = r"""
