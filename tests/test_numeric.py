@@ -244,3 +244,8 @@ def test_chosen_order_does_not_depend_on_units():
         assert found["nobs"].nunique() == 1
         best.append(tuple(found.loc[found["best"], ["p", "d", "q"]].iloc[0]))
     assert len(set(best)) == 1
+
+
+def test_fewer_basins_than_groups_stand_alone(spark, sf01):
+    got = attributes.hierarchical_clusters(spark, sf01, k=4).collect()
+    assert got and len({r.cluster for r in got}) == len(got) and all(r.cluster_size == 1 for r in got)
