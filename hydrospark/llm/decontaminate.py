@@ -1,4 +1,4 @@
-"""Training documents that contain benchmark items: rare n-gram seeds, then local alignment."""
+"""Training documents that contain benchmark items: shared n-gram seeds, then local alignment."""
 
 from __future__ import annotations
 
@@ -116,9 +116,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_score: f
     score is 1 for an unchanged copy, and falls with each changed, missing or added word. text_key is the
     xxhash64 of the document's text.
 
-    Runs of four words of an item are its seeds. Those that more documents contain than the item's median run are
-    too common to tell anything and don't count; at least half of an item's runs always do. A document that shares
-    a seed with an item is aligned with it around that place.
+    Runs of four words of an item are its seeds. A document that shares any seed with an item is aligned with it
+    around each such place, however many other documents share it: an edited copy may have only seeds in common
+    with the item that exact copies elsewhere make frequent.
 
     - Letters and digits count; case and punctuation don't. Items of fewer than four words have no seeds and match
       nothing. Neither do null texts.
@@ -132,11 +132,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_score: f
     key = F.xxhash64("text").alias("text_key")
     hits = found.select("doc_id", key, F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select(
         "doc_id", "text_key", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
-    frequency = hits.groupBy("seed").agg(F.count("*").alias("n"))
-    counted = seeds.join(frequency, "seed")
-    usual = counted.groupBy("item_id").agg(F.percentile("n", 0.5).alias("usual"))
-    rare = stored(counted.join(usual, "item_id").where("n <= usual").select("seed", "item_id", "item_place"), "rare")
-    pairs = (hits.join(rare, "seed").groupBy("doc_id", "text_key", "item_id")
+    pairs = (hits.join(seeds, "seed").groupBy("doc_id", "text_key", "item_id")
              .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts")))
     texts = found.select(F.col("doc_id").alias("d"), key.alias("k"), "text").dropDuplicates(["d", "k"])
     return (pairs.join(texts, pairs["doc_id"].eqNullSafe(texts["d"]) & (pairs["text_key"] == texts["k"]))

@@ -94,6 +94,16 @@ def test_leaks_are_found_despite_edits(spark):
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_copies_are_found_beside_exact_ones(spark):
+    rng = random.Random(4)
+    item = made_up_text(rng, 39).split(" ")
+    changed = [f"x{k}" if k % 5 == 4 else w for k, w in enumerate(item)]  # no more than four words in a row stay
+    docs = [(k, made_up_text(rng, 100) + " " + " ".join(x) + " " + made_up_text(rng, 100)) for k, x in enumerate([item, changed])]
+    got = contaminated_documents(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                 spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string"))
+    assert {r.doc_id: round(r.score, 6) for r in got.collect()} == {0: 1.0, 1: round((2 * 32 - 7) / 78, 6)}
+
+
 def test_snapshots_collapse_to_the_longest_conversation(spark):
     # Made-up chat turns.
     turns = ["hi", "hello", "how are you", "fine"]
