@@ -90,7 +90,8 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
 
 def best_alignment(item: np.ndarray, text: np.ndarray, shifts: np.ndarray) -> float:
     """The best alignment of the item near any place where a seed suggests that a copy begins."""
-    best, slack, covered = 0.0, len(item) // 2 + 2, -1
+    best, slack = 0.0, len(item) // 2 + 2
+    covered = -len(item) - 1  # below every shift; those of a copy that lacks its first words can be negative
     for shift in np.unique(shifts):
         if shift <= covered:
             continue

@@ -104,6 +104,15 @@ def test_edited_copies_are_found_beside_exact_ones(spark):
     assert {r.doc_id: round(r.score, 6) for r in got.collect()} == {0: 1.0, 1: round((2 * 32 - 7) / 78, 6)}
 
 
+def test_documents_that_begin_inside_an_item_are_found(spark):
+    rng = random.Random(5)
+    item = made_up_text(rng, 40).split(" ")
+    docs = [(k, " ".join(item[k:]) + " " + made_up_text(rng, 100)) for k in (1, 10, 20, 21)]
+    got = contaminated_documents(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                 spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string"))
+    assert {r.doc_id: r.score for r in got.collect()} == {1: 39 / 40, 10: 30 / 40, 20: 20 / 40}
+
+
 def test_snapshots_collapse_to_the_longest_conversation(spark):
     # Made-up chat turns.
     turns = ["hi", "hello", "how are you", "fine"]
