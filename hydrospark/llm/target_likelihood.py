@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 #: Buckets that hashed character n-grams fall into; bounds the size of the model.
 BUCKETS = 1 << 14
-#: Characters at the start and at the end of each word that form its n-grams.
+#: Characters in an n-gram.
 GRAM = 3
 #: Documents whose mean log-likelihood ratio per n-gram is below this are rejected.
 THRESHOLD = -0.35
@@ -61,12 +61,20 @@ def base_counts(docs: DataFrame) -> DataFrame:
             .drop("counts"))
 
 
-def _grams(text: Column) -> Column:
-    """Bucket numbers of the first and last ``GRAM`` characters of every word."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
-    return F.flatten(F.transform(words, lambda w: F.array(
-        F.pmod(F.xxhash64(F.lit(0), F.substring(w, 1, GRAM)), F.lit(BUCKETS)).cast("int"),
-        F.pmod(F.xxhash64(F.lit(1), F.substring(w, -GRAM, GRAM)), F.lit(BUCKETS)).cast("int"))))
+def _characters(text: Column) -> Column:
+    """The text with four bytes for each character, so that any n-gram is found without counting from the start."""
+    return F.encode(F.coalesce(text, F.lit("")), "UTF-32")
+
+
+def _places(characters: Column) -> Column:
+    """Where each n-gram of the text begins, as a byte number from 1. White space counts like other characters."""
+    last = F.length(characters) - 4 * GRAM + 1
+    return F.when(last > 0, F.sequence(F.lit(1), last, F.lit(4))).otherwise(F.array().cast("array<int>"))
+
+
+def _bucket(characters: Column, place: Column) -> Column:
+    """The bucket number of the n-gram that begins at ``place``."""
+    return F.hash(F.substring(characters, place, F.lit(4 * GRAM))).bitwiseAND(F.lit(BUCKETS - 1))
 
 
 def well_formed(text: Column) -> Column:
@@ -80,12 +88,13 @@ def well_formed(text: Column) -> Column:
 def likelihood_ratios(docs: DataFrame, trusted: Column) -> DataFrame:
     """One row with the column ratios: per bucket, log of its share in trusted text over its share in all text.
 
-    Counts cover every document and every word. One is added to each count, so that no share is zero.
+    Counts cover every n-gram of every document. One is added to each count, so that no share is zero.
     """
-    # The mark of trusted text goes into the number, so that only numbers pass the explode.
-    marked = _with(F.coalesce(trusted, F.lit(False)).cast("int"), lambda good: F.transform(
-        _grams(F.col("text")), lambda b: b + good * BUCKETS))
-    counts = (docs.select(F.explode_outer(marked).alias("marked")).groupBy("marked").agg(F.count("*").alias("n"))
+    places = (docs.select(_characters(F.col("text")).alias("characters"), F.coalesce(trusted, F.lit(False)).cast("int").alias("trusted"))
+              .select("characters", "trusted", F.explode_outer(_places(F.col("characters"))).alias("place"))
+              .where("place is not null"))
+    counts = (places.groupBy((_bucket(F.col("characters"), F.col("place")) + F.col("trusted") * BUCKETS).alias("marked"))
+              .agg(F.count("*").alias("n"))
               .groupBy((F.col("marked") % BUCKETS).alias("bucket"))
               .agg(F.sum(F.when(F.col("marked") >= BUCKETS, F.col("n"))).alias("good"), F.sum("n").alias("raw")))
     filled = (docs.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
@@ -99,18 +108,18 @@ def likelihood_ratios(docs: DataFrame, trusted: Column) -> DataFrame:
 def judge_quality(docs: DataFrame, trusted: Column | None = None, threshold: float = THRESHOLD) -> DataFrame:
     """Add the base counts, target_score and kept to every row of ``docs``.
 
-    Two multinomials over hashed character n-grams are counted, one from trusted documents (by default those that
+    Two multinomials over all character n-grams, hashed, are counted, one from trusted documents (by default those that
     are ``well_formed``) and one from all. target_score is a document's mean log-likelihood ratio per n-gram.
     A document is kept if the base rules pass and the score reaches ``threshold``.
 
-    - A null or empty text has no words, fails the base rules and has score 0.
+    - A null or empty text has no words, fails the base rules and has score 0, like any text shorter than an n-gram.
     - Every row is judged by its text alone, so repeated rows agree. Added names replace existing columns.
     """
     ratios = likelihood_ratios(docs, well_formed(F.col("text")) if trusted is None else trusted)
     # The model has BUCKETS numbers whatever the input, so it goes into the plan as one constant array.
     ratio = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios.first()["ratios"])), ",").cast("array<double>")
-    mean = _with(_grams(F.col("text")), lambda g: F.coalesce(F.try_divide(
-        F.aggregate(g, F.lit(0.0), lambda total, b: total + F.get(ratio, b)), F.size(g)), F.lit(0.0)))
+    mean = _with(_characters(F.col("text")), lambda c: _with(_places(c), lambda places: F.coalesce(F.try_divide(
+        F.aggregate(places, F.lit(0.0), lambda total, k: total + F.get(ratio, _bucket(c, k))), F.size(places)), F.lit(0.0))))
     return (base_counts(docs).withColumn("target_score", mean)
             .withColumn("kept", ~F.col("base_failed") & (F.col("target_score") >= threshold)))
 

@@ -66,6 +66,21 @@ def test_base_counts_match_a_plain_count(spark):
     assert judge_quality(spark.createDataFrame([], "text string")).count() == 0
 
 
+def test_likelihood_counts_every_character_ngram(spark):
+    rng = np.random.default_rng(2)
+    words = ["the", "tree", "time", "tale", "tune", "tröte", "tide", "tone", "tape", "t😀e"]
+    texts = [" ".join(rng.choice(words, 60)) + "." for _ in range(20)]
+    texts.append(" ".join(rng.choice(words, 60)) + " " + "A1b2" * 1000)  # a made-up run of encoded data
+    got = {r.text: r for r in judge_quality(spark.createDataFrame([(x,) for x in [*texts, "to", None]], "text string"),
+                                            F.col("text").endswith(".")).collect()}
+    grams = {x: [x[k:k + 3] for k in range(len(x) - 2)] for x in texts}
+    raw, good = (Counter(g for x in part for g in grams[x]) for part in (texts, texts[:-1]))
+    shift = np.log(16384 + raw.total()) - np.log(16384 + good.total())
+    for x in texts:
+        assert got[x].target_score == pytest.approx(np.mean([np.log((good[g] + 1) / (raw[g] + 1)) + shift for g in grams[x]]), abs=1e-3)
+    assert [got[x].kept for x in texts] == [True] * 20 + [False] and got["to"].target_score == got[None].target_score == 0
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a></header>
       <nav class="menu"><ul><li><a href=/a>A</a><li><a href=/b>B</a></ul></nav><div class="ad">Buy  this now, it is cheap and good!</div>
