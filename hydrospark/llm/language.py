@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from hydrospark.llm.samples import labelled_sample
+from hydrospark.llm.samples import even_sample
 from hydrospark.llm.words import LETTERS, Words, find_words, slices
 
 #: Rows the field is fitted on, at most 1.1 times as many. More rows hardly change its accuracy.
@@ -122,15 +122,15 @@ def fit_language_field(texts: pa.Array, labels: list[str]) -> LanguageField:
 def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
     """Predict the language of every text: the columns of ``docs`` with lang_pred and score.
 
-    The field learns from text and lang of the rows where ``learn_from`` holds and lang isn't null. Predictions
-    use the text alone. Forward-backward gives each word its label probabilities, so a text that changes language
+    The field learns from text and lang of the rows where ``learn_from`` holds and lang isn't null, from equally many
+    of each language as far as there are. Predictions use the text alone. Forward-backward gives each word its label probabilities, so a text that changes language
     gets the label that holds most of it; score is that label's mean probability over all words.
 
     - A null text, or one without a letter, is ``und`` with score 0. So is every text if nothing can be learned.
     - ``docs`` needs doc_id, text and lang; lang_pred and score are replaced if they exist.
     """
     known = docs.where(learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    sample = labelled_sample(known, TRAINING_ROWS)
+    sample = even_sample(known, "lang", TRAINING_ROWS)
     field = (fit_language_field(sample["text"].combine_chunks(), sample["lang"].to_pylist()) if len(sample)
              else LanguageField([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0))))
 

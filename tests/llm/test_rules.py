@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.llm import language, mixing, toxicity, weak_labels
 from hydrospark.llm.main_text import extract
+from hydrospark.llm.samples import even_sample
 from hydrospark.llm.target_likelihood import base_counts, judge_quality
 from hydrospark.llm.url_rules import judge_urls
 
@@ -127,6 +128,14 @@ def test_held_out_accuracy(labelled):
     assert found.agg(F.avg((F.col("quality") == F.col("kept").cast("int")).cast("int"))).first()[0] > 0.9
 
 
+def test_rare_languages_are_in_the_training_sample(spark):
+    lang = F.when(F.col("id") % 1500 == 7, "b").otherwise("a")
+    docs = spark.range(30000).select(F.col("id").alias("doc_id"), lang.alias("lang"), F.lit("some text").alias("text"))
+    sample = even_sample(docs, "lang", 1500)
+    assert Counter(sample["lang"].to_pylist())["b"] == 20 and 1300 < len(sample) <= 1650
+    assert len(even_sample(docs.limit(100), "lang", 1500)) == 100
+
+
 def test_classifiers_take_odd_rows(spark):
     rows = [(None, None, None), (1, "", "en"), (1, "12 34", "en"), (2, "some words here", None), (3, "wörter", "de"), (3, "wörter", "de")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, lang string, score string")
