@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.llm.components import connected_components
 from hydrospark.llm.stored import stored
-from hydrospark.llm.words import find_words, list_array, mix, slices, windows
+from hydrospark.llm.words import LOWER_A_TO_Z, find_words, list_array, mix, slices, windows
 
 #: Bands of minima: documents that agree on all minima of a band are compared. A pair at similarity 0.85
 #: misses all bands with probability (1 - 0.85 ** 5) ** 24, less than one in a million.
@@ -23,14 +23,12 @@ PACKED = -(-BANDS * ROWS * BITS // 64)
 ERRORS = 5.0
 
 _LOW_FIELDS = 0x1111111111111111
-_A_TO_Z = np.arange(256, dtype=np.uint8)
-_A_TO_Z[ord("A"):ord("Z") + 1] += 32
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles in ascending order, and where each text's part begins."""
     words = find_words(texts)
-    words.text = _A_TO_Z[words.text]
+    words.text = LOWER_A_TO_Z[words.text]
     hashes = words.hashes()
     runs, starts = windows(hashes, words.first, size)
     parts = []

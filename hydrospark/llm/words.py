@@ -27,6 +27,9 @@ _LETTER_OR_DIGIT = np.array([chr(b).isalnum() and b < 128 or b >= 128 for b in r
 #: Which bytes belong to words: all but ASCII white space; letters and digits; letters. Bytes of non-ASCII
 #: characters count as letters.
 NOT_SPACE, ALPHANUMERIC, LETTERS = ~_WHITE, _LETTER_OR_DIGIT, _LETTER
+#: Each byte with A-Z in lower case.
+LOWER_A_TO_Z = np.arange(256, dtype=np.uint8)
+LOWER_A_TO_Z[ord("A"):ord("Z") + 1] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
