@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -23,8 +22,11 @@ HELD_WORDS, HELD_LENGTH = 1 << 19, 64
 #: Distinct words that one task counts in memory before it hands them on.
 WORDS_AT_ONCE = 1 << 18
 
-_NO_RANK = (1 << 31) - 1
-_BUCKETS = 1 << 15
+#: Above this many tokens, a step of the fold merges every occurrence of its pair through a text replacement.
+LONG_WORD = 64
+
+_BUCKETS = 1 << 16
+_SHIFT = 1 << 32
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,48 +34,59 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def rank_map(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A lookup of token bytes, written in hexadecimal, in a literal map; null where there is no such token.
+def merge_ranks(ranks: dict[bytes, int]) -> Callable[[Column, Column], Column]:
+    """A lookup of the rank that two adjacent tokens have when joined, in a literal map; null if they don't join.
 
-    Spark searches a map from its start, so the literal is an array of small maps, chosen by a checksum of the key.
+    Spark searches a map from its start, so the literal is an array of small maps, chosen by the remainder of the key.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
+    n = max(ranks.values()) + 1
+    buckets: list[dict[int, int]] = [{} for _ in range(_BUCKETS)]
     for token, rank in ranks.items():
-        key = token.hex().upper()
-        buckets[zlib.crc32(key.encode()) % _BUCKETS][key] = rank
-    table = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
-    return lambda key: table[(F.crc32(key) % _BUCKETS).cast("int")][key]
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                key = left * n + right
+                buckets[key % _BUCKETS][key] = rank
+    table = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,bigint>>")
+
+    def joined(left: Column, right: Column) -> Column:
+        key = left.cast("bigint") * n + right
+        return table[(key % _BUCKETS).cast("int")][key.cast("string")]
 
+    return joined
 
-def merged_ids(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """The token ids of one word.
 
-    The word begins as its single bytes. Each step of the fold joins the adjacent pieces whose bytes have the lowest
-    rank, wherever that pair occurs. Pieces stand in hexadecimal between angle brackets, so that a step is one text
-    replacement.
+def merged_ids(word: Column, joined: Callable[[Column, Column], Column]) -> Column:
+    """The token ids of one word, given as the ids of its single bytes.
+
+    Each step of the fold joins the adjacent tokens that have the lowest rank together, the first of them on ties.
+    A -1 at the end says that nothing is left to join.
     """
-    def pieces(state: Column) -> Column:
-        return F.split(F.btrim(state, F.lit("<>")), "><")
+    def join_at(tokens: Column, low: Column) -> Column:
+        at, rank = (low % _SHIFT).cast("int"), F.shiftright(low, 32).cast("int")
+
+        def everywhere(pair: Column) -> Column:
+            text = F.concat(F.lit("<"), F.array_join(tokens.cast("array<string>"), "><"), F.lit(">"))
+            text = F.replace(text, pair, F.concat(F.lit("<"), rank.cast("string"), F.lit(">")))
+            return F.split(F.btrim(text, F.lit("<>")), "><").cast("array<int>")
 
-    def step(state: Column, _: Column) -> Column:
-        def join_lowest(parts: Column) -> Column:
-            pairs = F.transform(F.slice(parts, 2, F.size(parts)), lambda right, i: F.struct(
-                F.coalesce(rank(F.concat(parts[i], right)), F.lit(_NO_RANK)).alias("rank"), i.alias("at")))
-            return _bound(F.array_min(pairs), lambda low: F.when(
-                low["rank"] < _NO_RANK,
-                F.replace(state, F.concat(F.lit("<"), parts[low["at"]], F.lit("><"), parts[low["at"] + 1], F.lit(">")),
-                          F.concat(F.lit("<"), parts[low["at"]], parts[low["at"] + 1], F.lit(">")))
-            ).otherwise(F.concat(state, F.lit("."))))  # a full stop ends the fold
+        once = F.concat(F.slice(tokens, 1, at), F.array(rank), F.slice(tokens, at + 3, F.size(tokens)))
+        pair = F.concat(F.lit("<"), tokens[at].cast("string"), F.lit("><"), tokens[at + 1].cast("string"), F.lit(">"))
+        return F.when(F.size(tokens) > LONG_WORD, everywhere(pair)).otherwise(once)
 
-        return F.when(state.endswith("."), state).otherwise(_bound(pieces(state), join_lowest))
+    def step(tokens: Column, _: Column) -> Column:
+        pairs = F.transform(F.slice(tokens, 2, F.size(tokens)), lambda right, i: joined(tokens[i], right) * _SHIFT + i)
+        return F.when(F.element_at(tokens, -1) < 0, tokens).otherwise(_bound(
+            F.array_min(pairs), lambda low: F.when(low.isNull(), F.concat(tokens, F.array(F.lit(-1)))).otherwise(join_at(tokens, low))))
 
-    def fold(code: Column) -> Column:
-        start = F.regexp_replace(code, "..", "<$0>")
-        steps = F.sequence(F.lit(1), F.greatest(F.length(code) / 2, F.lit(1)).cast("int"))
-        return F.transform(pieces(F.rtrim(F.aggregate(steps, start, step), F.lit("."))), rank)
+    return F.array_remove(F.aggregate(F.array_repeat(F.lit(0), F.size(word) - 1), word, step), -1)
 
-    return _bound(F.hex(F.encode(word, "UTF-8")), lambda code: _bound(
-        rank(code), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(fold(code))))
+
+def _byte_ids(words: list[str], ranks: dict[bytes, int]) -> pa.Array:
+    """Each word as the token ids of its single bytes."""
+    of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+    coded = [w.encode() for w in words]
+    return list_array(of_byte[np.frombuffer(b"".join(coded), np.uint8)], np.cumsum([0, *map(len, coded)]), pa.int32())
 
 
 def _word_counts(pattern: str):
@@ -94,16 +107,18 @@ def _word_counts(pattern: str):
     return count
 
 
-def _known_ids(pattern: str, held: pa.Table):
+def _known_ids(pattern: str, held: pa.Table, ranks: dict[bytes, int]):
     """Ids of each text, where a word that isn't held leaves -1, -2, ... for its place in the list ``others``."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = regex.compile(pattern)
-        flat, edges = held.column("ids").combine_chunks(), [0, *np.cumsum(held.column("ids").combine_chunks().value_lengths())]
-        raw = flat.flatten().to_numpy().astype(np.int32).tobytes()
+        ids = held.column("ids").combine_chunks()
+        edges, raw = np.cumsum([0, *ids.value_lengths().to_pylist()]).tolist(), ids.flatten().to_numpy().tobytes()
         known = {w: raw[4 * i:4 * j] for w, i, j in zip(held.column("word").to_pylist(), edges, edges[1:])}
+        for token, rank in ranks.items():  # a word that is a token stays whole
+            known[token.decode("utf-8", "replace")] = rank.to_bytes(4, "little")
         for batch in slices(batches, "text"):
-            ids, others = [], []
+            ids, others, count = [], [], []
             for text in batch.column("text").to_pylist():
                 cut = words.findall(text or "")
                 parts = list(map(known.get, cut))
@@ -113,10 +128,11 @@ def _known_ids(pattern: str, held: pa.Table):
                         if part is None:
                             parts[k] = new.setdefault(cut[k], (-len(new) - 1).to_bytes(4, "little", signed=True))
                 ids.append(b"".join(parts))
-                others.append(list(new))
+                others += new
+                count.append(len(new))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), list_array(np.frombuffer(b"".join(ids), np.int32), np.cumsum([0, *(len(i) // 4 for i in ids)]), pa.int32()),
-                pa.array(others, pa.list_(pa.string()))], names=["doc_id", "ids", "others"])
+                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *count]), pa.int32()), _byte_ids(others, ranks))], names=["doc_id", "ids", "others"])
 
     return look_up
 
@@ -152,14 +168,19 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     Words that occur more than once are counted over all texts, and the ``HELD_WORDS`` most frequent are encoded once
     and held by every task. A document's other words are encoded where they are, so texts are never shuffled.
     """
-    rank = rank_map(ranks)
+    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("word"), _byte_ids(batch.column("word").to_pylist(), ranks)], names=["word", "ids"])
+
+    joined = merge_ranks(ranks)
     counts = docs.select("text").mapInArrow(_word_counts(pattern), "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = counts.where((F.col("n") > 1) & (F.length("word") <= HELD_LENGTH)).orderBy(F.desc("n"), "word").limit(HELD_WORDS)
     parts = docs.sparkSession.sparkContext.defaultParallelism
-    held = stored(frequent, "frequent-words").repartition(4 * parts).select("word", merged_ids(F.col("word"), rank).alias("ids")).toArrow()
+    held = (stored(frequent.select("word"), "frequent-words").repartition(4 * parts).mapInArrow(as_bytes, "word string, ids array<int>")
+            .select("word", merged_ids(F.col("ids"), joined).alias("ids")).toArrow())
     return (docs.select("doc_id", "text")
-            .mapInArrow(_known_ids(pattern, held), "doc_id bigint, ids array<int>, others array<string>")
-            .withColumn("others", F.transform("others", lambda word: merged_ids(word, rank)))
+            .mapInArrow(_known_ids(pattern, held, ranks), "doc_id bigint, ids array<int>, others array<array<int>>")
+            .withColumn("others", F.transform("others", lambda word: merged_ids(word, joined)))
             .mapInArrow(_filled, "doc_id bigint, ids array<int>"))
 
 
