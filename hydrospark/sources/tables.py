@@ -42,6 +42,8 @@ SCHEMAS: dict[str, str] = {
     "reservoir_zones": "reservoir_id string, zone int, storage_range_percent string, "
                        "storage_range_af string, typical_release_cfs double, release_range_cfs string, "
                        "days_operated int, current_practice string, capacity_af double",
+    "river_links": "site_id string, next_site_id string, channel_miles double",
+    "basin_channels": "basin_id string, channel_length_ft double, channel_slope double",
     "parameter_codes": "parameter_code string, parameter_name string, unit string, statistic string",
 }
 

@@ -13,7 +13,7 @@ from hydrospark.session import build_session
 
 TABLES = ["readings", "gauge_sites", "gauge_config", "rating_files", "model_flow",
           "weather_hourly", "basin_daily", "basin_attributes", "reservoir_daily",
-          "reservoir_zones", "parameter_codes"]
+          "reservoir_zones", "parameter_codes", "river_links", "basin_channels"]
 
 
 def data_root() -> str:
