@@ -18,7 +18,7 @@ from hydrospark.llm.vocabularies import SPLIT_PATTERN, read_ranks, tokenizer_fil
 from hydrospark.llm.words import list_array, slices
 
 #: Words whose ids every task holds, the most frequent first, and the longest of them in characters.
-HELD_WORDS, HELD_LENGTH = 1 << 19, 64
+HELD_WORDS, HELD_LENGTH = 3 << 18, 64
 #: Distinct words that one task counts in memory before it hands them on.
 WORDS_AT_ONCE = 1 << 18
 
@@ -107,31 +107,44 @@ def _word_counts(pattern: str):
     return count
 
 
+def _gather(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The stretches ``flat[start:start + size]``, one after another."""
+    ends = np.cumsum(size)
+    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)]
+
+
 def _known_ids(pattern: str, held: pa.Table, ranks: dict[bytes, int]):
     """Ids of each text, where a word that isn't held leaves -1, -2, ... for its place in the list ``others``."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = regex.compile(pattern)
+        tokens = {t: ranks[t] for t in ranks if t.decode("utf-8", "ignore").encode() == t}  # others are parts of characters
         ids = held.column("ids").combine_chunks()
-        edges, raw = np.cumsum([0, *ids.value_lengths().to_pylist()]).tolist(), ids.flatten().to_numpy().tobytes()
-        known = {w: raw[4 * i:4 * j] for w, i, j in zip(held.column("word").to_pylist(), edges, edges[1:])}
-        for token, rank in ranks.items():  # a word that is a token stays whole
-            known[token.decode("utf-8", "replace")] = rank.to_bytes(4, "little")
+        # A word that is a token stays whole, so tokens come after the held words and replace them.
+        flat = np.concatenate([ids.flatten().to_numpy(), np.fromiter(tokens.values(), np.int32)])
+        size = np.concatenate([ids.value_lengths().to_numpy(), np.ones(len(tokens), np.int32)])
+        start = np.cumsum(size) - size
+        known = {w: k for k, w in enumerate(held.column("word").to_pylist())}
+        known |= {token.decode(): k for k, token in enumerate(tokens, len(held))}
         for batch in slices(batches, "text"):
-            ids, others, count = [], [], []
+            found, others, count, cuts = [], [], [], []
             for text in batch.column("text").to_pylist():
                 cut = words.findall(text or "")
-                parts = list(map(known.get, cut))
-                new: dict[str, bytes] = {}
-                if None in parts:
-                    for k, part in enumerate(parts):
-                        if part is None:
-                            parts[k] = new.setdefault(cut[k], (-len(new) - 1).to_bytes(4, "little", signed=True))
-                ids.append(b"".join(parts))
+                at = list(map(known.get, cut))
+                new: dict[str, int] = {}
+                if None in at:
+                    at = [new.setdefault(cut[k], -len(new) - 1) if x is None else x for k, x in enumerate(at)]
+                found += at
                 others += new
+                cuts.append(len(cut))
                 count.append(len(new))
+            word = np.array(found, np.int64)
+            length = np.where(word < 0, 1, size[word])
+            out = np.repeat(word, length)
+            out[out >= 0] = _gather(flat, start[word[word >= 0]], length[word >= 0])
+            edges = np.concatenate([[0], np.cumsum(length)])[np.cumsum([0, *cuts])]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), list_array(np.frombuffer(b"".join(ids), np.int32), np.cumsum([0, *(len(i) // 4 for i in ids)]), pa.int32()),
+                batch.column("doc_id"), list_array(out, edges, pa.int32()),
                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *count]), pa.int32()), _byte_ids(others, ranks))], names=["doc_id", "ids", "others"])
 
     return look_up
@@ -142,32 +155,23 @@ def _filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, others = batch.column("ids"), batch.column("others")
         flat, edges = ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-        if len(others.flatten()):
-            words = others.flatten()
-            of_word, size = words.flatten().to_numpy(), words.value_lengths().to_numpy()
-            start = np.cumsum(size) - size
+        words = others.flatten()
+        if len(words):
+            size = words.value_lengths().to_numpy()
             row = np.repeat(np.arange(len(ids)), np.diff(edges))
             first = np.concatenate([[0], np.cumsum(others.value_lengths().to_numpy())])
-            word = np.where(flat < 0, first[row] - flat - 1, 0)
-            length = np.where(flat < 0, size[word], 1)
-            ends = np.concatenate([[0], np.cumsum(length)])
+            gap = flat < 0
+            word = first[row[gap]] - flat[gap] - 1
+            length = np.ones(len(flat), np.int64)
+            length[gap] = size[word]
             out = np.repeat(flat, length)
-            gap = out < 0
-            out[gap] = of_word[(np.arange(len(out)) - np.repeat(ends[:-1] - start[word], length))[gap]]
-            flat, edges = out, ends[edges]
+            out[out < 0] = _gather(words.flatten().to_numpy(), (np.cumsum(size) - size)[word], size[word])
+            flat, edges = out, np.concatenate([[0], np.cumsum(length)])[edges]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), list_array(flat, edges, pa.int32())], names=["doc_id", "ids"])
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """The token ids of each text: doc_id and ids (array of int), one row for each row of ``docs``.
-
-    ``pattern`` cuts a text into words, which are encoded separately. Strings of special tokens are plain text.
-
-    - Null and empty texts have no ids. Repeated rows get equal results. Other columns aren't read.
-
-    Words that occur more than once are counted over all texts, and the ``HELD_WORDS`` most frequent are encoded once
-    and held by every task. A document's other words are encoded where they are, so texts are never shuffled.
-    """
+def _encoded_words(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
+    """Ids of each text's frequent words, with gaps for the ids of its other words, which are encoded in ``others``."""
     def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("word"), _byte_ids(batch.column("word").to_pylist(), ranks)], names=["word", "ids"])
@@ -180,8 +184,20 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
             .select("word", merged_ids(F.col("ids"), joined).alias("ids")).toArrow())
     return (docs.select("doc_id", "text")
             .mapInArrow(_known_ids(pattern, held, ranks), "doc_id bigint, ids array<int>, others array<array<int>>")
-            .withColumn("others", F.transform("others", lambda word: merged_ids(word, joined)))
-            .mapInArrow(_filled, "doc_id bigint, ids array<int>"))
+            .withColumn("others", F.transform("others", lambda word: merged_ids(word, joined))))
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The token ids of each text: doc_id and ids (array of int), one row for each row of ``docs``.
+
+    ``pattern`` cuts a text into words, which are encoded separately. Strings of special tokens are plain text.
+
+    - Null and empty texts have no ids. Repeated rows get equal results. Other columns aren't read.
+
+    Words that occur more than once are counted over all texts, and the ``HELD_WORDS`` most frequent are encoded once
+    and held by every task. A document's other words are encoded where they are, so texts are never shuffled.
+    """
+    return _encoded_words(docs, ranks, pattern).mapInArrow(_filled, "doc_id bigint, ids array<int>")
 
 
 def _token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
@@ -191,9 +207,7 @@ def _token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
     return out
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Join the bytes of each row's tokens: doc_id, ids and decoded (binary). Null ids decode to no bytes."""
-
+def _decoded(ranks: dict[bytes, int]):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = _token_bytes(ranks)
         for batch in batches:
@@ -201,19 +215,27 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                        for ids in batch.column("ids").to_numpy(zero_copy_only=False)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, decoded binary")
+    return decode
+
+
+def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Join the bytes of each row's tokens: doc_id, ids and decoded (binary). Null ids decode to no bytes."""
+    return encoded.select("doc_id", "ids").mapInArrow(_decoded(ranks), "doc_id bigint, ids array<int>, decoded binary")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = [hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in batch.column("ids").to_numpy(zero_copy_only=False)]
+        decoded = [hashlib.sha256(x).hexdigest() for x in batch.column("decoded").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(batch.column("ids").value_lengths(), pa.int64()), pa.array(ids, pa.string()),
-                                          batch.column("decoded")], names=["doc_id", "n_tokens", "ids_sha256", "decoded"])
+                                          pa.array(decoded, pa.string())], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded bytes of all ``documents``."""
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks)
-    return (decode_ids(encoded, ranks).mapInArrow(_digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded binary")
-            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")))
+    words = _encoded_words(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks, SPLIT_PATTERN)
+    decode = _decoded(ranks)
+    # One pass fills in, decodes and digests, so that each task needs two Python workers, not four.
+    return words.mapInArrow(lambda batches: _digests(decode(_filled(batches))),
+                            "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

@@ -23,7 +23,7 @@ def library(ranks):
 
 def made_up_texts():
     rng = random.Random(2)
-    texts = ["", " ", None, "a", "It's we'll 12345 x\x1cy\x85z　 \n\n  end  ", "<|endoftext|>", "Éaé straße 東京都 ไทย \U0001F600", "x" * 5000, "ab" * 700, "\0"]
+    texts = ["", " ", None, "a", "It's we'll 12345 x\x1cy\x85z　 \n\n  end  ", "<|endoftext|>", "Éaé straße 東京都 ไทย \U0001F600", "x" * 5000, "ab" * 700, "\0", "\ufffd \ufffd\ufffd"]
     for letters in ("ab", "aeinorst", "éßдж東", "a -=\n"):
         texts += ["".join(rng.choices(letters + " ", k=rng.choice([5, 60, 400]))) for _ in range(40)]
     return texts
