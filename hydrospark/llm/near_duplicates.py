@@ -22,6 +22,9 @@ PACKED = -(-BANDS * ROWS * BITS // 64)
 #: Pairs whose estimated similarity is this many standard errors below the limit aren't confirmed.
 ERRORS = 5.0
 
+#: Places of the hashed shingle counts that rank shingles by rarity.
+BINS = 1 << 20
+
 _LOW_FIELDS = 0x1111111111111111
 
 
@@ -116,20 +119,79 @@ def estimated_similarity(left: str, right: str) -> Column:
     return (1 - differing / F.lit(BANDS * ROWS) - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have at least ``percent`` of their union in common."""
-    pairs = stored(pairs, "pairs", narrow=True)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the ``wanted`` nodes."""
     lead = wanted.join(nodes.select("node", F.col("lead").alias("doc_id")), "node")
-    sets = (docs.select("doc_id", "text").join(lead, "doc_id").select("node", "text")
+    return (docs.select("doc_id", "text").join(lead, "doc_id").select("node", "text")
             .mapInArrow(_set_batches(size), "node bigint, digest bigint, shingles array<bigint>")
             .where("node = digest").select("node", "shingles"))  # a repeated doc_id may have other texts
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, limit: float) -> DataFrame:
+    """The pairs (a, b) whose packed signatures suggest a similarity of ``limit`` or more."""
+    packed = nodes.select("node", "packed")
+    return (pairs.distinct().join(packed.toDF("a", "bits_a"), "a").join(packed.toDF("b", "bits_b"), "b")
+            .where(estimated_similarity("bits_a", "bits_b") >= limit).select("a", "b"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets have at least ``percent`` of their union in common."""
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").join(right, "b")
             .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b").distinct())
 
 
+def _bin_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(BINS, np.int64)
+    for batch in batches:
+        total += np.bincount(batch.column("shingles").flatten().to_numpy() % BINS, minlength=BINS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bin", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """Each set's rarest shingles with their ranks: those of which a similar set must hold one."""
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column("shingles").value_lengths().to_numpy().astype(np.int64)
+            shingles = batch.column("shingles").flatten().to_numpy()
+            owner = np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((shingles, counts[shingles % BINS], owner))
+            place = np.arange(len(shingles)) - np.repeat(np.cumsum(size) - size, size) + 1
+            kept = place <= (size - -(-percent * size // 100) + 1)[owner]
+            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(owner[kept])), pa.array(size[owner[kept]]), pa.array(place[kept]),
+                                              pa.array(shingles[order][kept])], names=["node", "size", "place", "shingle"])
+
+    return rank
+
+
+def _across_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes in different groups that may be similar enough, by their shared rare shingles.
+
+    In one common order of all shingles, two sets with c in common share one among the first n - c + 1 of each. Rare
+    shingles come first in that order, so texts that were edited too much to be linked meet nobody on their own
+    edits. Only the order depends on the hashed counts, not what is found.
+    """
+    counts = np.zeros(BINS, np.int64)
+    found = sets.mapInArrow(_bin_counts, "bin bigint, n bigint").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()  # BINS rows at most
+    counts[found.column("bin").to_numpy()] = found.column("n").to_numpy()
+    rare = sets.mapInArrow(_rarest(counts, percent), "node bigint, size bigint, place bigint, shingle bigint").join(groups, "node")
+    rare = stored(rare, "rare-shingles")
+    # A shingle's largest group is compared with the others only, never with itself.
+    top = (rare.groupBy("shingle", "group").agg(F.count("*").alias("n")).groupBy("shingle")
+           .agg(F.max_by("group", F.struct("n", "group")).alias("top"), F.count("*").alias("groups")).where("groups > 1").drop("groups"))
+    rare = rare.join(top, "shingle")
+    x, y = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "group", "size", "place", "top"))) for side in "ab")
+    common = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    return (x.where("group_a <> top_a")
+            .join(y, (x["shingle"] == y["shingle"]) & (F.col("group_a") != F.col("group_b"))
+                  & ((F.col("group_b") == F.col("top_b")) | (F.col("node_a") < F.col("node_b")))
+                  & (F.col("place_a") <= F.col("size_a") - common + 1) & (F.col("place_b") <= F.col("size_b") - common + 1))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles overlap by ``percent`` of their union or more, directly or in chains.
 
@@ -142,7 +204,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Documents with the same shingle set form one node. Bands of minima propose links between each node
     and the first node of its bucket; the packed low bits estimate their similarity, and full sets decide.
-    Once links are joined into groups, buckets that still hold several groups are compared across groups. So a group of thousands of copies never turns into all its pairs, and no link between groups is lost.
+    Once links are joined into groups, members of buckets that still hold several groups are compared across
+    groups, if they share one of their rarest shingles. So neither thousands of copies nor thousands of texts that
+    just miss the limit turn into all their pairs, and no link between groups is lost.
     """
     limit = percent / 100
     limit -= ERRORS * (limit * (1 - limit) / (BANDS * ROWS)) ** 0.5 / (1 - 2.0 ** -BITS)
@@ -151,27 +215,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
              .agg(F.min("doc_id").alias("lead"), F.count("*").alias("copies"),
                   F.first("bands").alias("bands"), F.first("packed").alias("packed")))
     nodes = stored(nodes, "nodes")
-    packed = nodes.select("node", "packed")
-
     members = nodes.select("node", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(buckets, "band").where("node <> first"), "members")
-    pairs = (members.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-             .join(packed.toDF("a", "bits_a"), "a").join(packed.toDF("b", "bits_b"), "b")
-             .where(estimated_similarity("bits_a", "bits_b") >= limit).select("a", "b"))
-    links = stored(_confirmed(pairs, docs, nodes, shingle_words, percent), "links", narrow=True)
-    parts = connected_components(links)
+    pairs = stored(_similar(members.select(F.col("node").alias("a"), F.col("first").alias("b")), nodes, limit), "pairs", narrow=True)
+    sets = _sets(docs, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), shingle_words)
+    parts = connected_components(stored(_confirmed(pairs, sets, percent), "links", narrow=True))
 
     # Members were compared with the first of their bucket only; compare those that are still in different groups.
     apart = (members.where("size > 2").join(parts, "node", "left")
              .select("band", "node", F.coalesce("component", "node").alias("group")))
     mixed = apart.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = stored(apart.join(mixed.select("band"), "band").join(packed, "node"), "apart")
-    left, right = (apart.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "group", "packed"))) for x in "ab")
-    across = (left.join(right, (left["band"] == right["band"]) & (F.col("group_a") < F.col("group_b"))
-                        & (estimated_similarity("packed_a", "packed_b") >= limit))
-              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    more = stored(_confirmed(across, docs, nodes, shingle_words, percent), "links", narrow=True)
+    apart = stored(apart.join(mixed.select("band"), "band").select("node", "group").distinct(), "apart", narrow=True)
+    sets = stored(_sets(docs, nodes, apart.select("node"), shingle_words), "sets")
+    across = stored(_similar(_across_groups(sets, apart, percent), nodes, limit), "pairs", narrow=True)
+    more = stored(_confirmed(across, sets, percent), "links", narrow=True)
     # These few links join whole groups, so only the groups' own labels need another search.
     for end in "ab":
         labels = parts.toDF(end, "component")

@@ -124,3 +124,13 @@ def test_snapshots_collapse_to_the_longest_conversation(spark):
     text = {(r.conv_id, r.part): r.text for r in got}
     assert text[9, 0] == "<|unknown|>\nalone<|end|>\n" and text[4, 0].count("<|end|>") == 4
     assert "".join(text[10, p] for p in range(3)) == "".join(f"<|user|>\n{k}<|end|>\n" for k in range(2500))
+
+
+def test_edited_copies_near_the_limit_match_all_pairs(spark):
+    """One text edited a little, up to the limit and beyond it, so that buckets hold many groups."""
+    rng = random.Random(8)
+    base = made_up_text(rng, 300)
+    texts = {k: edited(rng, base, rng.choice([0.005, 0.02, 0.03, 0.05, 0.1])) for k in range(150)}
+    got = near_duplicates(spark.createDataFrame(texts.items(), "doc_id bigint, text string"), 3, 85).collect()
+    want, _ = groups(texts, 3, 85)
+    assert {r.doc_id: r.component_id for r in got} == want and 3 < len(set(want.values())) < 150
