@@ -18,7 +18,7 @@ from hydrospark.llm.vocabularies import SPLIT_PATTERN, read_ranks, tokenizer_fil
 from hydrospark.llm.words import list_array, slices
 
 #: Words whose ids every task holds, the most frequent first, and the longest of them in characters.
-HELD_WORDS, HELD_LENGTH = 3 << 18, 64
+HELD_WORDS, HELD_LENGTH = 1 << 18, 64
 #: Distinct words that one task counts in memory before it hands them on.
 WORDS_AT_ONCE = 1 << 18
 
