@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -17,16 +18,17 @@ from hydrospark.llm.words import slices
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^'"<>]|"[^"]*"|'[^']*')*+)>""", re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
-RAW = {"script", "style", "textarea", "noscript", "template", "iframe", "title", "svg", "math"}
+RAW = {"script", "style", "textarea", "noscript", "template", "iframe", "title", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that are part of a line of text. They are no nodes of their own, so bold words don't thin a paragraph out.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-             "strike strong sub sup time tt u var wbr img".split())
+             "strike strong sub sup time tt u var wbr img math mrow mi mo mn mtext msup msub mfrac msqrt".split())
 #: An element's start tag closes an open one of these, up to the nearest element that may hold both.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 HOLDS = {"ul", "ol", "dl", "table", "select", "article", "section", "main", "div", "body", "td", "th", "blockquote"}
 UNWANTED_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "video", "audio"}
+NAMED_FREELY = {"article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 UNWANTED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|aside|comments?|replies|disqus|respond|cookies?|"
     r"consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|share|sharing|social|related|recommended|"
@@ -50,24 +52,33 @@ class Node:
     density_sum: float = 0.0
 
 
-def _is_unwanted(tag: str, attributes: str, parent: Node) -> bool:
+def _is_unwanted(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether a block isn't part of an article. Names say so for containers only: a heading may be called anything."""
     if tag in UNWANTED_TAGS:
         return True
     if tag == "header":  # a heading inside the article belongs to it
-        while parent and parent.tag not in ("article", "main"):
-            parent = parent.parent
-        return parent is None
-    return tag not in ("body", "html", "article", "main") and any(
-        UNWANTED_NAMES.search(m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes))
+        return not in_article
+    return tag not in NAMED_FREELY and any(UNWANTED_NAMES.search(m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes))
 
 
 def parse(page: str) -> Node:
-    """A tree of block elements; unclosed and stray tags are put right as browsers do in the common cases."""
+    """A tree of block elements; unclosed and stray tags are put right as browsers do in the common cases.
+
+    Open elements are counted by tag, so a tag that closes nothing costs no search.
+    """
     root = node = Node("body", None)
-    at = linked = 0
-    hidden = []  # open inline elements with an unwanted name
+    at, linked, opened = 0, False, Counter()
+
+    def close(upto: Node) -> Node:
+        """Close all open elements down to ``upto`` and return the one around it."""
+        inner = node
+        while inner is not upto.parent:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     while match := _TAG.search(page, at):
-        _add_text(node, page[at:match.start()], linked, hidden)
+        _add_text(node, page[at:match.start()], linked)
         at, tag, closing = match.end(), (match[2] or "").lower(), match[1]
         if not tag:
             continue
@@ -75,41 +86,38 @@ def parse(page: str) -> Node:
             if not closing and not match[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
-            continue
-        if tag == "br":
-            _add_text(node, " ", 0, hidden)
+        elif tag == "br":
+            _add_text(node, " ", False)
         elif tag in INLINE:
             if tag == "a":
                 linked = not closing
-                node.links += not closing
-            if hidden and closing and hidden[-1] == tag:
-                hidden.pop()
-            elif not closing and tag not in VOID and (hidden and hidden[-1] == tag or _is_unwanted(tag, match[3], node)):
-                hidden.append(tag)
+                node.links += linked
         elif closing:
-            open_one = node
-            while open_one and open_one.tag != tag:
-                open_one = open_one.parent
-            if open_one and open_one.parent:
-                node, linked, hidden = open_one.parent, 0, []
+            if opened[tag] > 0:
+                open_one = node
+                while open_one.tag != tag:
+                    open_one = open_one.parent
+                node, linked = close(open_one), False
         elif tag not in ("html", "body"):
             ends = CLOSES.get(tag, {"p"})
-            open_one = node
-            while open_one.parent and open_one.tag not in ends and open_one.tag not in HOLDS:
-                open_one = open_one.parent
-            if open_one.tag in ends and open_one.parent:
-                node = open_one.parent
-            hidden = []
-            child = Node(tag, node, node.unwanted or _is_unwanted(tag, match[3], node))
+            if any(opened[end] > 0 for end in ends):
+                open_one = node
+                while open_one.parent and open_one.tag not in ends and open_one.tag not in HOLDS:
+                    open_one = open_one.parent
+                if open_one.tag in ends:
+                    node = close(open_one)
+            in_article = opened["article"] + opened["main"] > 0
+            child = Node(tag, node, node.unwanted or _is_unwanted(tag, match[3], in_article))
             node.parts.append(child)
             if tag not in VOID:
                 node = child
-    _add_text(node, page[at:], linked, hidden)
+                opened[tag] += 1
+    _add_text(node, page[at:], linked)
     return root
 
 
-def _add_text(node: Node, text: str, linked: int, hidden: list[str]) -> None:
-    if text and not node.unwanted and not hidden:
+def _add_text(node: Node, text: str, linked: bool) -> None:
+    if text and not node.unwanted:
         text = html.unescape(text)
         node.parts.append(text)
         n = len("".join(text.split()))
@@ -151,16 +159,13 @@ def main_node(root: Node) -> Node:
     """The subtree with the largest sum of child densities, widened along its path to the body.
 
     An ancestor joins while it is as dense as the whole body, the threshold that headings and single-paragraph
-    sections beside the densest part still meet. An article or main element is never left.
+    sections beside the densest part still meet.
     """
     nodes = measure(root)
     best = max(nodes, key=lambda n: n.density_sum)
-    while best.parent and best.parent.parent and best.tag not in ("article", "main") and best.parent.density >= root.density:
+    while best.parent and best.parent.parent and best.parent.density >= root.density:
         best = best.parent
-    inside = best
-    while inside and inside.tag not in ("article", "main"):
-        inside = inside.parent
-    return inside or best
+    return best
 
 
 def extract(page: str | None) -> str:

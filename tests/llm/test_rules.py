@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrospark.llm import language, mixing, toxicity, weak_labels
-from hydrospark.llm.main_text import extract
+from hydrospark.llm.main_text import extract, extract_main_text
 from hydrospark.llm.samples import even_sample
 from hydrospark.llm.target_likelihood import base_counts, judge_quality
 from hydrospark.llm.url_rules import judge_urls
@@ -147,3 +148,26 @@ def test_classifiers_take_odd_rows(spark):
         assert toxicity.score_toxicity(table, labels, F.lit(True)).where("score between 0 and 1").count() == n
         assert weak_labels.classify_quality(table).count() == n
     assert not toxicity.learn_lexicon(pa.array(["a b"]), np.array([False])).size
+
+
+def test_names_of_headings_and_inline_elements_are_free():
+    page = """<body><div class="menu">Home</div><div><h2 id="related-work">Related work</h2><p>A share costs
+        <span class="share-price">12.50</span> and <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds for all of them.</p>
+        <h2 id="search">Search</h2><p>A long enough paragraph about looking for things in a large heap of hay.</p></div>
+        <div class="comments"><p>First!</p></div></body>"""
+    assert extract(page) == ("Related work\nA share costs 12.50 and x=2 holds for all of them.\nSearch\n"
+                             "A long enough paragraph about looking for things in a large heap of hay.")
+
+
+@pytest.mark.parametrize("tags", ["</p></b></section>", "<center>", "<header>", "<section></div></p>", "<b><i>"])
+def test_stray_and_unclosed_tags_take_linear_time(tags):
+    start = time.process_time()
+    assert extract(tags * (100_000 // tags.count("<")) + "<p>end") in ("end", "")
+    assert time.process_time() - start < 10
+
+
+def test_pages_without_text_and_clashing_columns(spark):
+    pages = spark.createDataFrame([(1, None, "old", 5), (2, "<p>a  b", "old", 5), (2, "<p>a  b", "old", 5)], "page_id bigint, html string, text string, n_chars int")
+    got = extract_main_text(pages)
+    assert sorted((r.page_id, r.text, r.n_chars) for r in got.collect()) == [(1, "", 0), (2, "a b", 3), (2, "a b", 3)]
+    assert extract_main_text(pages.limit(0)).count() == 0
