@@ -25,7 +25,8 @@ def _numbered(turns: DataFrame) -> DataFrame:
     placed = (turns.withColumn("position", F.row_number().over(inside)).join(counts, ["conv_id", "block"])
               .withColumn("position", F.col("position") + F.col("skip")).drop("skip"))
     # The digest of a prefix is the exclusive or of its turns' hashes, each taken with its position.
-    placed = placed.withColumn("mark", F.xxhash64("position", "role", "text"))
+    # Nulls leave a hash as it was, so a mark says where they are.
+    placed = placed.withColumn("mark", F.xxhash64("position", F.isnull("role"), "role", F.isnull("text"), "text"))
     marks = placed.groupBy("conv_id", "block").agg(F.bit_xor("mark").alias("all"))
     marks = marks.withColumn("carried", F.coalesce(F.bit_xor("all").over(before), F.lit(0))).drop("all")
     rolling = F.bit_xor("mark").over(Window.partitionBy("conv_id", "block").orderBy("position")
