@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrospark.llm.stored import stored
@@ -15,6 +15,8 @@ from hydrospark.llm.words import ALPHANUMERIC, Words, find_words, list_array, sl
 
 #: Words in a seed.
 SEED_WORDS = 4
+#: Seeds in a row of which the rarer ones are looked for.
+STRETCH = 12
 #: Share of an item that must align, as its alignment score over that of an unchanged copy.
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2.0, -1.0, -1.0
@@ -40,6 +42,19 @@ def _seed_rows(column: str):
     return seeds
 
 
+def rare_seeds(seeds: DataFrame) -> DataFrame:
+    """The seeds that few other items hold, from every stretch of an item.
+
+    Of each ``STRETCH`` seeds in a row those stay that no more items hold than the stretch's median. So a phrase that
+    many items share brings no document together with all of them, while an edited copy still meets its item on the
+    seeds around each edit. How many documents hold a seed doesn't matter.
+    """
+    held = seeds.groupBy("seed").agg(F.count_distinct("item_id").alias("items"))
+    stretch = Window.partitionBy("item_id", F.floor(F.col("item_place") / STRETCH))
+    return (seeds.join(held, "seed").withColumn("usual", F.median("items").over(stretch))
+            .where("items <= usual").select("item_id", "seed", "item_place"))
+
+
 def _filter_bits(seeds: DataFrame) -> np.ndarray:
     """One byte-packed bit per possible remainder of a seed; set where the benchmark has such a seed."""
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -117,9 +132,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_score: f
     score is 1 for an unchanged copy, and falls with each changed, missing or added word. text_key is the
     xxhash64 of the document's text.
 
-    Runs of four words of an item are its seeds. A document that shares any seed with an item is aligned with it
-    around each such place, however many other documents share it: an edited copy may have only seeds in common
-    with the item that exact copies elsewhere make frequent.
+    Runs of four words of an item are its seeds. A document that shares one of an item's rarer seeds is aligned with it
+    around each such place. Rare means that few items hold the seed (see :func:`rare_seeds`), however many documents
+    do: an edited copy may share only seeds that exact copies elsewhere make frequent.
 
     - Letters and digits count; case and punctuation don't. Items of fewer than four words have no seeds and match
       nothing. Neither do null texts.
@@ -127,7 +142,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_score: f
     - Other columns aren't read.
     """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
-    seeds = stored(items.mapInArrow(_seed_rows("text"), "item_id bigint, seed bigint, item_place bigint"), "seeds")
+    seeds = stored(rare_seeds(items.mapInArrow(_seed_rows("text"), "item_id bigint, seed bigint, item_place bigint")), "seeds")
     found = stored(docs.select("doc_id", "text").where("text is not null").mapInArrow(
         _hits(_filter_bits(seeds)), "doc_id bigint, text string, seeds array<bigint>, places array<bigint>"), "hits")
     key = F.xxhash64("text").alias("text_key")

@@ -7,7 +7,7 @@ import numpy as np
 
 from hydrospark.llm.chats import render_conversations
 from hydrospark.llm.components import connected_components
-from hydrospark.llm.decontaminate import alignment, contaminated_documents, without_contamination
+from hydrospark.llm.decontaminate import _seed_rows, alignment, contaminated_documents, rare_seeds, without_contamination
 from hydrospark.llm.near_duplicates import near_duplicates, without_near_duplicates
 
 
@@ -134,3 +134,33 @@ def test_edited_copies_near_the_limit_match_all_pairs(spark):
     got = near_duplicates(spark.createDataFrame(texts.items(), "doc_id bigint, text string"), 3, 85).collect()
     want, _ = groups(texts, 3, 85)
     assert {r.doc_id: r.component_id for r in got} == want and 3 < len(set(want.values())) < 150
+
+
+def test_null_roles_and_texts_are_values_of_their_own(spark):
+    rows = [(1, 0, None, "user"), (2, 0, "user", None), (3, 0, None, None), (4, 0, "user", "user")]
+    got = render_conversations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    assert sorted(r.conv_id for r in got.collect()) == [1, 2, 3, 4]
+    assert render_conversations(got.limit(0).selectExpr("conv_id", "part as turn", "text as role", "text")).count() == 0
+
+
+def test_common_phrases_bring_no_documents_together(spark):
+    rng, phrase = random.Random(6), "which of the following is "
+    items = spark.createDataFrame([(k, phrase + made_up_text(rng, 20)) for k in range(60)], "item_id bigint, text string")
+    kept = rare_seeds(items.mapInArrow(_seed_rows("text"), "item_id bigint, seed bigint, item_place bigint"))
+    assert kept.where("item_place < 2").count() == 0 and kept.select("item_id").distinct().count() == 60
+
+
+def test_edited_copies_are_found_beside_exact_ones(spark):
+    """At least nine in ten of the copies that aligning everything would find."""
+    rng, phrase = random.Random(7), "which of the following is "
+    items = {k: phrase + made_up_text(rng, rng.choice([12, 40])) for k in range(40)}
+    docs, want = {}, set()
+    for k, item in items.items():
+        for share in (0, 0.1, 0.2, 0.3):
+            docs[len(docs)] = f"{made_up_text(rng, 30)} {edited(rng, item, share)} {made_up_text(rng, 30)}"
+            words = [np.array([hash(w) for w in t.split()]) for t in (item, docs[len(docs) - 1])]
+            want |= {(len(docs) - 1, k)} if alignment(*words) >= 0.5 else set()
+    got = contaminated_documents(spark.createDataFrame(docs.items(), "doc_id bigint, text string"),
+                                 spark.createDataFrame(items.items(), "item_id bigint, text string")).collect()
+    got = {(r.doc_id, r.item_id) for r in got}
+    assert got <= want and len(got) >= 0.9 * len(want)
