@@ -429,9 +429,12 @@ def apply_scaler(df: DataFrame, stats: DataFrame, keys: Sequence[str], cols: Seq
 
 
 def random_split(df: DataFrame, test: float = 0.2, seed: int = 42, order: Sequence[str] = ()) -> DataFrame:
-    """A seeded train/test label per row; rows are sorted first so the draw is repeatable."""
-    d = df.orderBy(*order) if order else df
-    return d.withColumn("split", F.when(F.rand(seed) < test, "test").otherwise("train"))
+    """A seeded train/test label per row, from a hash of the columns in ``order`` (all if none are given).
+
+    The draw depends on the values alone, so reruns agree whatever the partitions, and equal rows share a label.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *(order or df.columns)), 11) * 2.0 ** -53
+    return df.withColumn("split", F.when(draw < test, "test").otherwise("train"))
 
 
 def purged_split(df: DataFrame, keys: Sequence[str], ts: str, cuts: Sequence[float] = (0.70, 0.85),

@@ -63,9 +63,11 @@ def _complete(cols: list[str]):
 
 
 def training_gram(windows: DataFrame, lookback: int, horizon: int) -> dict:
-    """Centred Gram of the training hours (first 70 percent of each site) with complete windows."""
+    """Centred Gram of the complete windows whose targets, too, lie in the first 70 percent of each site's hours."""
     feats, targs = feature_names(lookback), target_names(horizon)
-    train = windows.filter((F.col("frac") <= 0.7) & _complete(feats + targs))
+    # frac is hour_index over the site's span, so the last target's place is frac * (hour_index + horizon) / hour_index.
+    last = F.col("frac") * (F.col("hour_index") + horizon)
+    train = windows.filter((last <= 0.7 * F.col("hour_index")) & _complete(feats + targs))
     return centred_gram(train, feats, targs)
 
 
@@ -233,7 +235,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, lookback: int = 1
     imp = a.filter(F.col("feature") != "baseline")
     return imp.groupBy("feature", "lag", "kind").agg(
         F.first(base_mae).alias("baseline_mae"), F.avg("mae").alias("shuffled_mae"),
-        F.avg(F.col("mae") - base_mae).alias("mae_increase"), F.stddev_samp("mae").alias("mae_std"))
+        F.avg(F.col("mae") - base_mae).alias("mae_increase"), F.stddev_pop("mae").alias("mae_std"))
 
 
 def flood_warnings(spark: SparkSession, data_dir: str, lookback: int = 12, horizon: int = 4) -> DataFrame:

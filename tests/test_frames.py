@@ -190,3 +190,10 @@ def test_latest_rows_across_days(spark):
     a = sorted((r.datetime for r in got if r.k == "a"), reverse=True)
     want = sorted((t for k, t in rows if k == "a"), reverse=True)[:7]
     assert a == want and sum(r.k == "b" for r in got) == 2
+
+
+def test_random_split_depends_on_values_only(spark):
+    df = spark.range(5000).withColumn("x", F.col("id") % 7)
+    one, two = (sorted(map(tuple, fr.random_split(df.repartition(n), 0.2).collect())) for n in (1, 9))
+    assert one == two and 850 < sum(split == "test" for *_, split in one) < 1150
+    assert one != sorted(map(tuple, fr.random_split(df, 0.2, seed=1).collect()))

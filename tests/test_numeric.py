@@ -4,6 +4,7 @@ small frames built here (including odd rows: ties, nulls, constant series)."""
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -104,15 +105,17 @@ def test_dbscan_matches_brute_force(spark):
     assert got["b00"] != got["b20"] and got["b27"] == -1
 
 
-def test_silhouette_matches_brute_force(spark):
+@pytest.mark.parametrize("silhouettes, power", [(attributes.basin_silhouettes, 1), (attributes.distance_silhouettes, 0.5),
+                                                (partial(attributes.distance_silhouettes, block=3), 0.5)])
+def test_silhouette_matches_brute_force(spark, silhouettes, power):
     rng = np.random.default_rng(5)
     pts = np.vstack([rng.normal(0, 1, (6, 11)), rng.normal(3, 1, (5, 11)), rng.normal(-3, 1, (1, 11))])
     labels = ["a"] * 6 + ["b"] * 5 + ["c"]
     rows = [(f"p{i}", lab) + tuple(map(float, p)) for i, (lab, p) in enumerate(zip(labels, pts))]
     z = spark.createDataFrame(rows, "basin_id string, lbl string, " +
                               ", ".join(f"{c} double" for c in attributes.ATTRS))
-    got = {r.basin_id: r.s for r in attributes.basin_silhouettes(z, "lbl").collect()}
-    d2 = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1)
+    got = {r.basin_id: r.s for r in silhouettes(z, "lbl").collect()}
+    d2 = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1) ** power
     lab = np.array(labels)
     for i in range(len(pts)):
         own = (lab == lab[i]) & (np.arange(len(pts)) != i)
