@@ -18,7 +18,7 @@ from hydrospark.llm.vocabularies import SPLIT_PATTERN, read_ranks, tokenizer_fil
 from hydrospark.llm.words import list_array, slices
 
 #: Words whose ids every task holds, the most frequent first, and the longest of them in characters.
-HELD_WORDS, HELD_LENGTH = 1 << 18, 64
+HELD_WORDS, HELD_LENGTH = 1 << 19, 64
 #: Distinct words that one task counts in memory before it hands them on.
 WORDS_AT_ONCE = 1 << 18
 
@@ -236,6 +236,6 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     words = _encoded_words(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks, SPLIT_PATTERN)
     decode = _decoded(ranks)
-    # One pass fills in, decodes and digests, so that each task needs two Python workers, not four.
-    return words.mapInArrow(lambda batches: _digests(decode(_filled(batches))),
+    # Stored in between, so that a task never runs two Python workers at once.
+    return stored(words, "encoded-words").mapInArrow(lambda batches: _digests(decode(_filled(batches))),
                             "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
