@@ -22,8 +22,10 @@ PACKED = -(-BANDS * ROWS * BITS // 64)
 #: Pairs whose estimated similarity is this many standard errors below the limit aren't confirmed.
 ERRORS = 5.0
 
-#: Places of the hashed shingle counts that rank shingles by rarity.
+#: Places of the hashed counts that rank differences between texts by rarity.
 BINS = 1 << 20
+#: Members of a bucket that are compared with one copy of its first text.
+PART = 500
 
 _LOW_FIELDS = 0x1111111111111111
 
@@ -142,53 +144,80 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b").distinct())
 
 
+def _difference_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        own, of_first, first = batch.column("shingles"), batch.column("of_first"), batch.column("first").to_numpy()
+        parts = [mix(np.setxor1d(own[k].values.to_numpy(), of_first[k].values.to_numpy()).view(np.uint64) + first[k:k + 1].view(np.uint64))
+                 for k in range(batch.num_rows)]
+        starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
+        values = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), batch.column("group"), pa.array(own.value_lengths(), pa.int64()), list_array(values.view(np.int64), starts, pa.int64())],
+            names=["node", "group", "size", "differences"])
+
+
 def _bin_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(BINS, np.int64)
     for batch in batches:
-        total += np.bincount(batch.column("shingles").flatten().to_numpy() % BINS, minlength=BINS)
+        total += np.bincount(batch.column("differences").flatten().to_numpy() % BINS, minlength=BINS)
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bin", "n"])
 
 
 def _rarest(counts: np.ndarray, percent: int):
-    """Each set's rarest shingles with their ranks: those of which a similar set must hold one."""
+    """Each text's rarest differences with their ranks: those of which a similar text must hold one."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = batch.column("shingles").value_lengths().to_numpy().astype(np.int64)
-            shingles = batch.column("shingles").flatten().to_numpy()
-            owner = np.repeat(np.arange(len(size)), size)
-            order = np.lexsort((shingles, counts[shingles % BINS], owner))
-            place = np.arange(len(shingles)) - np.repeat(np.cumsum(size) - size, size) + 1
-            kept = place <= (size - -(-percent * size // 100) + 1)[owner]
-            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(owner[kept])), pa.array(size[owner[kept]]), pa.array(place[kept]),
-                                              pa.array(shingles[order][kept])], names=["node", "size", "place", "shingle"])
+            size, differences = batch.column("size").to_numpy(), batch.column("differences").flatten().to_numpy()
+            length = batch.column("differences").value_lengths().to_numpy().astype(np.int64)
+            owner, often = np.repeat(np.arange(len(length)), length), counts[differences % BINS]
+            order = np.lexsort((differences, often, owner))
+            place = np.arange(len(differences)) - np.repeat(np.cumsum(length) - length, length) + 1
+            # A difference that is counted once is held by no other text.
+            kept = (place <= ((100 - percent) * size // percent + 1)[owner]) & (often[order] > 1)
+            at = owner[kept]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(pa.array(at)), batch.column("group").take(pa.array(at)), pa.array(size[at]),
+                 pa.array(length[at]), pa.array(place[kept]), pa.array(differences[order][kept])],
+                names=["node", "group", "size", "length", "place", "difference"])
 
     return rank
 
 
-def _across_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different groups that may be similar enough, by their shared rare shingles.
+def _across_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes in different groups of one bucket that may be similar enough.
 
-    In one common order of all shingles, two sets with c in common share one among the first n - c + 1 of each. Rare
-    shingles come first in that order, so texts that were edited too much to be linked meet nobody on their own
-    edits. Only the order depends on the hashed counts, not what is found.
+    ``apart`` has node, group, the bucket's first node, and the bucket's size. Each text is described by its
+    differences from the first one: shingles that only one of the two holds. Two texts differ from each other exactly
+    where one of them alone differs from the first. If they are similar, but not both similar to the first, they
+    must share differences, and in one common order one of the foremost of each. Rare differences come first in that
+    order. So of thousands of edited copies only those meet that were edited alike. Only the order depends on the
+    hashed counts, not what is found.
     """
+    # The first text of a large bucket is repeated, so that its members spread over many tasks.
+    parts = F.ceil(F.col("size") / PART).cast("int")
+    firsts = apart.select("first", "size").distinct().join(sets.select(F.col("node").alias("first"), F.col("shingles").alias("of_first")), "first")
+    firsts = firsts.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    described = (apart.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).join(firsts, ["first", "size", "part"])
+                 .join(sets, "node").select("node", "group", "first", "shingles", "of_first"))
+    described = stored(described.mapInArrow(_difference_batches, "node bigint, group bigint, size bigint, differences array<bigint>"), "differences")
     counts = np.zeros(BINS, np.int64)
-    found = sets.mapInArrow(_bin_counts, "bin bigint, n bigint").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()  # BINS rows at most
+    found = described.select("differences").mapInArrow(_bin_counts, "bin bigint, n bigint").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()  # BINS rows at most
     counts[found.column("bin").to_numpy()] = found.column("n").to_numpy()
-    rare = sets.mapInArrow(_rarest(counts, percent), "node bigint, size bigint, place bigint, shingle bigint").join(groups, "node")
-    rare = stored(rare, "rare-shingles")
-    # A shingle's largest group is compared with the others only, never with itself.
-    top = (rare.groupBy("shingle", "group").agg(F.count("*").alias("n")).groupBy("shingle")
+    rare = stored(described.mapInArrow(_rarest(counts, percent), "node bigint, group bigint, size bigint, length bigint, place bigint, difference bigint"),
+                  "rare-differences")
+    # A difference's largest group is compared with the others only, never with itself.
+    top = (rare.groupBy("difference", "group").agg(F.count("*").alias("n")).groupBy("difference")
            .agg(F.max_by("group", F.struct("n", "group")).alias("top"), F.count("*").alias("groups")).where("groups > 1").drop("groups"))
-    rare = rare.join(top, "shingle")
-    x, y = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "group", "size", "place", "top"))) for side in "ab")
-    common = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    rare = rare.join(top, "difference")
+    x, y = (rare.select("difference", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "group", "size", "length", "place", "top"))) for side in "ab")
+    sizes = F.col("size_a") + F.col("size_b")
+    shared = (F.col("length_a") + F.col("length_b") - sizes) / 2 + F.ceil(percent * sizes / (100 + percent))
     return (x.where("group_a <> top_a")
-            .join(y, (x["shingle"] == y["shingle"]) & (F.col("group_a") != F.col("group_b"))
+            .join(y, (x["difference"] == y["difference"]) & (F.col("group_a") != F.col("group_b"))
                   & ((F.col("group_b") == F.col("top_b")) | (F.col("node_a") < F.col("node_b")))
-                  & (F.col("place_a") <= F.col("size_a") - common + 1) & (F.col("place_b") <= F.col("size_b") - common + 1))
+                  & (F.col("place_a") <= F.col("length_a") - shared + 1) & (F.col("place_b") <= F.col("length_b") - shared + 1))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
 
 
@@ -205,7 +234,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Documents with the same shingle set form one node. Bands of minima propose links between each node
     and the first node of its bucket; the packed low bits estimate their similarity, and full sets decide.
     Once links are joined into groups, members of buckets that still hold several groups are compared across
-    groups, if they share one of their rarest shingles. So neither thousands of copies nor thousands of texts that
+    groups, if they differ from the bucket's first text in the same rare places. So neither thousands of copies nor thousands of texts that
     just miss the limit turn into all their pairs, and no link between groups is lost.
     """
     limit = percent / 100
@@ -224,11 +253,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     # Members were compared with the first of their bucket only; compare those that are still in different groups.
     apart = (members.where("size > 2").join(parts, "node", "left")
-             .select("band", "node", F.coalesce("component", "node").alias("group")))
+             .select("band", "node", "first", "size", F.coalesce("component", "node").alias("group")))
     mixed = apart.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = stored(apart.join(mixed.select("band"), "band").select("node", "group").distinct(), "apart", narrow=True)
-    sets = stored(_sets(docs, nodes, apart.select("node"), shingle_words), "sets")
-    across = stored(_similar(_across_groups(sets, apart, percent), nodes, limit), "pairs", narrow=True)
+    apart = stored(apart.join(mixed.select("band"), "band").groupBy("node", "first", "group").agg(F.max("size").alias("size")), "apart", narrow=True)
+    sets = stored(_sets(docs, nodes, apart.select(F.explode(F.array("node", "first")).alias("node")).distinct(), shingle_words), "sets")
+    across = stored(_similar(_across_groups(apart, sets, percent), nodes, limit), "pairs", narrow=True)
     more = stored(_confirmed(across, sets, percent), "links", narrow=True)
     # These few links join whole groups, so only the groups' own labels need another search.
     for end in "ab":
