@@ -94,13 +94,13 @@ def flood_wave_propagation(spark: SparkSession, data_dir: str, target: str | Non
               .withColumn("rk", F.row_number().over(
                   Window.partitionBy("site_id").orderBy(F.desc("duration_hours"), "start_time"))))
     chosen = ranked.filter(F.col("rk") == k).select(
-        F.col("site_id").alias("target_id"),
-        (F.col("start_time") - F.make_dt_interval(F.lit(before_days))).alias("w0"),
-        (F.col("end_time") + F.make_dt_interval(F.lit(after_days))).alias("w1"))
-    kept = latest_values(readings.filter(F.col("parameter_code").isin(DISCHARGE, STAGE)))
-    kept = kept.filter(~F.col("missing")).join(net, "site_id")
-    # ``chosen`` holds at most one row per target, so the range join broadcasts it.
-    win = kept.join(F.broadcast(chosen), F.col("datetime").between(F.col("w0"), F.col("w1")))
+        "site_id", F.unix_micros(F.col("start_time") - F.make_dt_interval(F.lit(before_days))).alias("w0"),
+        F.unix_micros(F.col("end_time") + F.make_dt_interval(F.lit(after_days))).alias("w1")).first()
+    # One flood at most: as constants, its window reaches the scan before anything is deduplicated.
+    target_id, w0, w1 = chosen or (None, None, None)
+    inside = F.col("datetime").between(*(F.timestamp_micros(F.lit(w).cast("long")) for w in (w0, w1)))
+    kept = latest_values(readings.filter(F.col("parameter_code").isin(DISCHARGE, STAGE) & inside))
+    win = kept.filter(~F.col("missing")).join(net, "site_id").withColumn("target_id", F.lit(target_id).cast("string"))
     peaks = (win.groupBy("target_id", "site_id", "position", "parameter_code")
              .agg(F.min(F.struct((-F.col("clean")).alias("nv"), F.col("datetime").alias("t"))).alias("pk")))
     peaks = peaks.select("target_id", "site_id", "position", "parameter_code",

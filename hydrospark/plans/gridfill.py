@@ -23,14 +23,18 @@ KEYS = ["site_id", "parameter_code"]
 
 
 def _on_grid_slots(spark, data_dir, params=None, step=SLOT) -> DataFrame:
-    """Grid slots from each series' first to last on-grid kept time, with the kept value."""
+    """Grid slots from each series' first to last on-grid kept time, with the kept value.
+
+    The grid is stored, since the searches for known neighbours read it several times.
+    """
     r = Tables(spark, data_dir).readings
     if params:
         r = r.filter(F.col("parameter_code").isin(*params))
     k = latest_values(r).filter(on_grid("datetime", step)).select(*KEYS, "datetime", "clean")
     bounds = k.groupBy(*KEYS).agg(F.min("datetime").alias("t0"), F.max("datetime").alias("t1"))
     grid = time_grid(bounds, KEYS, "t0", "t1", step)
-    return grid.join(k, [*KEYS, "datetime"], "left").withColumnRenamed("clean", "value")
+    slots = grid.join(k, [*KEYS, "datetime"], "left").withColumnRenamed("clean", "value")
+    return publish(slots, product_folder(spark, None), "grid")
 
 
 def _neighbours(slots: DataFrame) -> DataFrame:
