@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from hydrospark.llm.samples import even_sample
-from hydrospark.llm.words import LETTERS, Words, find_words, slices
+from hydrospark.llm.words import LETTERS, Words, find_words, list_array, mix, slices
 
 #: Rows the field is fitted on, at most 1.1 times as many. More rows hardly change its accuracy.
 TRAINING_ROWS = 1500
@@ -21,6 +21,8 @@ TRAINING_ROWS = 1500
 FEATURES = 1 << 16
 #: Words in a chain. Longer texts are several chains, so that many advance side by side.
 CHAIN = 64
+#: Words of one text that stay together when training texts of several languages are joined.
+PIECE = 24
 
 EPOCHS, STEP, SHRINK = 4, 0.5, 1e-6
 
@@ -90,7 +92,11 @@ class LanguageField:
 
 
 def fit_language_field(texts: pa.Array, labels: list[str]) -> LanguageField:
-    """Fit on whole texts, every word labelled with its document's language, by stochastic gradient ascent."""
+    """Fit on whole texts, every word labelled with its document's language, by stochastic gradient ascent.
+
+    Each text has one language. So that the field also learns how languages change within a text, texts are cut into
+    pieces, and pieces of different texts are joined.
+    """
     names = sorted(set(labels))
     field = LanguageField(names, np.zeros((FEATURES, len(names)), np.float32), np.zeros((len(names), len(names))))
     squares = np.full(field.weights.shape, 1e-3, np.float32)
@@ -102,8 +108,11 @@ def fit_language_field(texts: pa.Array, labels: list[str]) -> LanguageField:
             if not len(words.start):
                 continue
             truth = np.repeat(part.column("label").to_numpy(), words.count)
-            features = word_features(words)
-            marginal, moved = field.marginals(words, features)
+            piece = (np.arange(len(truth)) - np.repeat(words.first[:-1], words.count)) // PIECE + (words.owner() << 32)
+            order = np.argsort(mix(piece.astype(np.uint64)), kind="stable")
+            features, truth = word_features(words)[order], truth[order]
+            joined = replace(words, first=np.array([0, len(truth)]))
+            marginal, moved = field.marginals(joined, features)
             error = -marginal
             error[np.arange(len(truth)), truth] += 1
             flat = features.ravel()
@@ -113,21 +122,23 @@ def fit_language_field(texts: pa.Array, labels: list[str]) -> LanguageField:
                 squares[:, k] += slope ** 2
                 field.weights[:, k] += STEP * slope / np.sqrt(squares[:, k])
             seen = np.zeros_like(field.moves)
-            chain, _ = _chains(words)
+            chain, _ = _chains(joined)
             np.add.at(seen, (truth[:-1][chain[1:] == chain[:-1]], truth[1:][chain[1:] == chain[:-1]]), 1)
             field.moves += STEP * ((seen - moved) / len(truth) - 1e-2 * field.moves)
     return field
 
 
-def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
+def identify_languages(docs: DataFrame, learn_from: Column, each_word: bool = False) -> DataFrame:
     """Predict the language of every text: the columns of ``docs`` with lang_pred and score.
 
     The field learns from text and lang of the rows where ``learn_from`` holds and lang isn't null, from equally many
-    of each language as far as there are. Predictions use the text alone. Forward-backward gives each word its label probabilities, so a text that changes language
-    gets the label that holds most of it; score is that label's mean probability over all words.
+    of each language as far as there are. Predictions use the text alone. Forward-backward gives each word its label
+    probabilities, so a text that changes language gets the label that holds most of it; score is that label's mean
+    probability over all words. With ``each_word``, the column word_langs has the likeliest label of every word (run of
+    letters), in order.
 
-    - A null text, or one without a letter, is ``und`` with score 0. So is every text if nothing can be learned.
-    - ``docs`` needs doc_id, text and lang; lang_pred and score are replaced if they exist.
+    - A null text, or one without a letter, is ``und`` with score 0 and has no word labels. So is every text if nothing can be learned.
+    - ``docs`` needs doc_id, text and lang; columns of the same names as the results are replaced.
     """
     known = docs.where(learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     sample = even_sample(known, "lang", TRAINING_ROWS)
@@ -139,19 +150,25 @@ def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
             words = find_words(pc.utf8_lower(batch.column("text")), LETTERS)
             best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
+            labels, edges = np.zeros(0, int), np.zeros(batch.num_rows + 1, int)
             if field.labels and len(words.start):
-                held = words.totals(field.marginals(words, word_features(words))[0])
+                marginal = field.marginals(words, word_features(words))[0]
+                labels, edges = marginal.argmax(axis=1)[lettered[words.owner()]], np.concatenate([[0], np.cumsum(words.count * lettered)])
+                held = words.totals(marginal)
                 found = lettered & (words.count > 0)
                 best[found] = held[found].argmax(axis=1)
                 score[found] = np.clip(held[found].max(axis=1) / words.count[found], 0, 1)
             names = np.array([*field.labels, "und"], object)
             columns = {n: batch.column(n) for n in batch.schema.names if n != "lettered"}
             columns |= {"lang_pred": pa.array(names[best], pa.string()), "score": pa.array(score)}
+            if each_word:
+                columns["word_langs"] = list_array(names[labels], edges, pa.string())
             yield pa.RecordBatch.from_pydict(columns)
 
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", *["word_langs"] * each_word)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         *[StructField("word_langs", ArrayType(StringType()))] * each_word])
     return docs.withColumn("lettered", lettered).mapInArrow(predict, schema)
 
 

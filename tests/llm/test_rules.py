@@ -129,6 +129,25 @@ def test_held_out_accuracy(labelled):
     assert found.agg(F.avg((F.col("quality") == F.col("kept").cast("int")).cast("int"))).first()[0] > 0.9
 
 
+def test_each_word_of_a_text_in_two_languages_has_its_own_label(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = language.remainder(4) == 2
+    words = {}
+    for row in docs.where(held_out & F.col("lang").isNotNull() & F.col("text").isNotNull()).collect():
+        plain = [w for w in row.text.split() if w.isalpha()][:15]
+        if len(plain) == 15:
+            words.setdefault(row.lang, []).append(plain)
+    # Made-up texts that change their language once, after 15 words, joined from documents that aren't learned from.
+    pairs = [(a, b, x + y) for a in words for b in words if a != b for x, y in zip(words[a][:10], words[b][:10])]
+    rows = [(-k - 1, " ".join(text), None) for k, (_, _, text) in enumerate(pairs)] + [(-1001, "12 34", None), (-1002, None, None)]
+    found = language.identify_languages(docs.unionByName(spark.createDataFrame(rows, docs.schema)), ~held_out, each_word=True)
+    got = {r.doc_id: r.word_langs for r in found.where("doc_id < 0").collect()}
+    right = [got[-k - 1][i] == (a if i < 15 else b) for k, (a, b, _) in enumerate(pairs) for i in range(30)]
+    assert len(pairs) >= 50 and np.mean(right) > 0.95
+    assert all(len(got[-k - 1]) == 30 for k in range(len(pairs))) and got[-1001] == got[-1002] == []
+
+
 def test_rare_languages_are_in_the_training_sample(spark):
     lang = F.when(F.col("id") % 1500 == 7, "b").otherwise("a")
     docs = spark.range(30000).select(F.col("id").alias("doc_id"), lang.alias("lang"), F.lit("some text").alias("text"))
