@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from hydrospark.llm import decontaminate, language, mixing, near_duplicates, target_likelihood
 from hydrospark.llm.stored import stored
 
-#: Documents whose most frequent language holds less of their words than this have no clear language.
-LEAST_LANGUAGE = 0.3
+#: Documents whose language has a lower mean probability over their words than this have no clear language. Of held-out
+#: documents in learned languages fewer than one in a thousand score less; most texts in other languages do.
+LEAST_LANGUAGE = 0.5
 
 
 def clear_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a known language; those without letters or without a clear language go."""
+    """Documents in a known language; those without letters, without text or without a clear language go.
+
+    Repeated rows share their fate.
+    """
     found = language.identify_languages(docs, F.lit(True))
     return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE)).select(*docs.columns)
 
