@@ -5,7 +5,9 @@ task; a gauge that reports irregularly can hold a large share of the feed.
 These helpers window over (series keys, time chunk) instead and repair the
 chunk edges with a small per-chunk summary: the summary has one row per chunk,
 so its own per-series window is bounded by the number of chunks (days by
-default), not by the number of readings.
+default), not by the number of readings. It grows with the table all the same
+and compresses so well that Spark would take it for small, so it is merged in,
+never broadcast.
 
 * :func:`with_previous` / :func:`with_next` - the adjacent row in time order.
 * :func:`with_running_sum` - prefix sums in time order.
@@ -56,7 +58,7 @@ def _adjacent(df, keys, ts, cols, chunk_seconds, prefix, forward):
     ws = Window.partitionBy(*keys).orderBy(_CHUNK)
     carry = F.lag("_edge").over(ws) if forward else F.lead("_edge").over(ws)
     summary = summary.select(*keys, _CHUNK, carry.alias("_carry"))
-    d = d.join(summary, [*keys, _CHUNK], "left")
+    d = d.join(summary.hint("merge"), [*keys, _CHUNK], "left")
     adj = F.coalesce(F.col("_local"), F.col("_carry"))
     d = d.select(*df.columns, *[adj[c].alias(prefix + c) for c in fields])
     return d
@@ -82,7 +84,7 @@ def with_running_sum(df: DataFrame, keys: Sequence[str], ts: str, exprs: dict[st
           .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.select(*keys, _CHUNK, *[
         F.coalesce(F.sum("_t_" + n).over(ws), F.lit(0)).alias("_o_" + n) for n in exprs])
-    d = d.join(summary, [*keys, _CHUNK], "left")
+    d = d.join(summary.hint("merge"), [*keys, _CHUNK], "left")
     return d.select(*df.columns, *[(F.col("_l_" + n) + F.col("_o_" + n)).alias(n) for n in exprs])
 
 
@@ -117,8 +119,8 @@ def with_last_known(df: DataFrame, keys: Sequence[str], ts: str, value: str,
           .rowsBetween(Window.unboundedPreceding, -1))
     # Every chunk needs a carry, including chunks with no known value.
     chunks = d.select(*keys, _CHUNK).distinct()
-    summary = (chunks.join(summary, [*keys, _CHUNK], "left")
+    summary = (chunks.join(summary.hint("merge"), [*keys, _CHUNK], "left")
                .select(*keys, _CHUNK, F.last("_edge", ignorenulls=True).over(ws).alias("_carry")))
-    d = d.join(summary, [*keys, _CHUNK], "left")
+    d = d.join(summary.hint("merge"), [*keys, _CHUNK], "left")
     got = F.coalesce(F.col("_local"), F.col("_carry"))
     return d.select(*df.columns, got["t"].alias(prefix + "ts"), got["v"].alias(prefix + "value"))

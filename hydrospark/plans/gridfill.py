@@ -96,32 +96,27 @@ def interpolate_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(*KEYS, "datetime", val.alias("value"), (gap & val.isNotNull()).alias("filled"))
 
 
-def _hourly_grid(spark, data_dir, params=None, agg="avg") -> DataFrame:
-    """Hourly aggregate of valid values on every hour from the first to the last
-    hour holding any kept row, per series (``value`` NULL on empty hours)."""
-    r = Tables(spark, data_dir).readings
-    if params:
-        r = r.filter(F.col("parameter_code").isin(*params))
-    k = latest_values(r).withColumn("hour", floor_time("datetime", 3600))
-    fn = getattr(F, agg)
-    hourly = k.groupBy(*KEYS, "hour").agg(fn("clean").alias("value"))
-    bounds = hourly.groupBy(*KEYS).agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
-    grid = time_grid(bounds, KEYS, "h0", "h1", 3600, "hour")
-    return grid.join(hourly, [*KEYS, "hour"], "left")
-
-
 def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means with interior gaps interpolated by position, trailing gaps
-    carrying the last value and leading gaps left empty."""
-    g = _hourly_grid(spark, data_dir)
-    s = with_last_known(g, KEYS, "hour", "value", forward=True, prefix="b_")
-    s = with_last_known(s, KEYS, "hour", "value", forward=False, prefix="a_")
-    frac = (epoch_micros("hour") - epoch_micros("b_ts")) / (epoch_micros("a_ts") - epoch_micros("b_ts"))
-    interp = F.col("b_value") + (F.col("a_value") - F.col("b_value")) * frac
-    gap = F.col("value").isNull()
+    carrying the last value and leading gaps left empty.
+
+    The searches for known neighbours run over the hours that hold readings, at most one row per hour of record;
+    each of these rows then yields the empty hours up to the next one, so no grid is built or joined.
+    """
+    k = latest_values(Tables(spark, data_dir).readings)
+    h = k.groupBy(*KEYS, floor_time("datetime", 3600).alias("hour")).agg(F.avg("clean").alias("value"))
+    known = F.when(F.col("value").isNotNull(), F.struct("hour", "value"))
+    ahead, back = Window.partitionBy(*KEYS).orderBy("hour"), Window.partitionBy(*KEYS).orderBy(F.desc("hour"))
+    h = h.select(*KEYS, F.col("hour").alias("held"), "value", F.lead("hour").over(ahead).alias("next"),
+                 F.last(known, ignorenulls=True).over(ahead.rowsBetween(Window.unboundedPreceding, 0)).alias("b"),
+                 F.last(known, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1)).alias("a"))
+    last = F.coalesce(F.col("next") - F.expr("INTERVAL 1 HOUR"), "held")
+    s = h.select("*", F.explode(F.sequence("held", last, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    frac = (epoch_micros("hour") - epoch_micros("b.hour")) / (epoch_micros("a.hour") - epoch_micros("b.hour"))
+    gap = (F.col("hour") > F.col("held")) | F.col("value").isNull()
     val = (F.when(~gap, F.col("value"))
-           .when(F.col("b_ts").isNotNull() & F.col("a_ts").isNotNull(), interp)
-           .when(F.col("b_ts").isNotNull(), F.col("b_value")))
+           .when(F.col("a").isNotNull(), F.col("b.value") + (F.col("a.value") - F.col("b.value")) * frac)
+           .otherwise(F.col("b.value")))
     return s.select(*KEYS, "hour", val.alias("value"), (gap & val.isNotNull()).alias("filled"))
 
 
