@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from hydrospark.operators import flood as flood_ops
+from hydrospark.operators.rating import curve_segments, rate_by_segments
 from hydrospark.sources.tables import SCHEMAS
 from hydrospark.streaming import feeds
 
@@ -146,3 +147,9 @@ def test_stage_alerts_match_batch_rating(spark, tmp_path):
         if level:
             want.append((h, round(st, 9), level))
     assert got == sorted(want) and len(want) == 3
+
+
+def test_event_runs_go_on_from_an_open_event():
+    t, v = np.array([20, 30, 40, 90]), np.array([5.0, 6.0, 1.0, 7.0])
+    assert feeds._runs(t, v, 5.0, 15, [0, 10, 2, 5.5]) == ([[0, 30, 4, 6.0], [90, 90, 1, 7.0]], True)
+    assert feeds._runs(t[2:3], v[2:3], 5.0, 15, [0, 10, 2, 5.5]) == ([[0, 10, 2, 5.5]], False)
