@@ -153,3 +153,10 @@ def test_event_runs_go_on_from_an_open_event():
     t, v = np.array([20, 30, 40, 90]), np.array([5.0, 6.0, 1.0, 7.0])
     assert feeds._runs(t, v, 5.0, 15, [0, 10, 2, 5.5]) == ([[0, 30, 4, 6.0], [90, 90, 1, 7.0]], True)
     assert feeds._runs(t[2:3], v[2:3], 5.0, 15, [0, 10, 2, 5.5]) == ([[0, 10, 2, 5.5]], False)
+
+
+def test_hours_keep_one_state(spark, tmp_path):
+    _land(spark, [_row(1, "s1", 0, "00060", 10.0, 1)], str(tmp_path / "land"), "b0.parquet", 1_000)
+    hour, slide = feeds.hourly_resample(feeds.file_stream(spark, str(tmp_path / "land"), "readings"), str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    _run([hour, slide])
+    assert len(hour.lastProgress["stateOperators"]) == 1
