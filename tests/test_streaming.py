@@ -160,3 +160,10 @@ def test_hours_keep_one_state(spark, tmp_path):
     hour, slide = feeds.hourly_resample(feeds.file_stream(spark, str(tmp_path / "land"), "readings"), str(tmp_path / "sink"), str(tmp_path / "ckpt"))
     _run([hour, slide])
     assert len(hour.lastProgress["stateOperators"]) == 1
+
+
+def test_upsert_merges_each_batch_once(spark, tmp_path, monkeypatch):
+    batch = spark.createDataFrame([_row(1, "s1", 0, "00065", 1.0, 1)], SCHEMAS["readings"])
+    monkeypatch.delattr(type(batch), "checkpoint")  # no copy of the batch is stored on the way
+    feeds.merge_observations(batch, str(tmp_path))
+    assert feeds.read_observations(spark, str(tmp_path)).count() == 1
