@@ -95,12 +95,13 @@ def curve_segments(curves: DataFrame) -> tuple[DataFrame, DataFrame]:
 def rate_by_segments(flows: DataFrame, segments: DataFrame, ends: DataFrame, flow_col: str = "flow_cfs") -> DataFrame:
     """Adds ``stage`` (NULL outside the curve) and ``stage_clipped`` (held at the
     curve ends) for rows whose site has a usable curve; no window or
-    aggregation, so it also runs on streams."""
+    aggregation, so it also runs on streams. Segments are many more than rating files
+    make them look, so they are merged in, never broadcast."""
     x = F.col(flow_col)
     j = flows.join(ends, "site_id")
     j = j.withColumn("_xc", F.least(F.greatest(x, F.col("q_min")), F.col("q_max")))
     s = segments.select("site_id", "bin", "q0", "q1", "s0", "s1", F.col("q_max").alias("_top"))
-    j = j.withColumn("bin", F.floor(F.log10(F.col("_xc") + F.lit(1.0)) * 64).cast("long")).join(s, ["site_id", "bin"])
+    j = j.withColumn("bin", F.floor(F.log10(F.col("_xc") + F.lit(1.0)) * 64).cast("long")).join(s.hint("merge"), ["site_id", "bin"])
     inside = (F.col("_xc") >= F.col("q0")) & ((F.col("_xc") < F.col("q1")) | (F.col("q1") == F.col("_top")))
     j = j.filter(inside)
     st = F.col("s0") + (F.col("s1") - F.col("s0")) * (F.col("_xc") - F.col("q0")) / (F.col("q1") - F.col("q0"))

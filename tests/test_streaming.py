@@ -167,3 +167,11 @@ def test_upsert_merges_each_batch_once(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(type(batch), "checkpoint")  # no copy of the batch is stored on the way
     feeds.merge_observations(batch, str(tmp_path))
     assert feeds.read_observations(spark, str(tmp_path)).count() == 1
+
+
+def test_curve_segments_are_not_broadcast(spark):
+    curves = spark.createDataFrame([("s1", 1.0, 0.0), ("s1", 5.0, 100.0)], "site_id string, stage double, discharge double")
+    flows = spark.createDataFrame([("s1", 50.0)], "site_id string, flow_cfs double")
+    out = rate_by_segments(flows, *curve_segments(curves))
+    assert "SortMergeJoin" in out._jdf.queryExecution().executedPlan().toString()
+    assert [r.stage for r in out.collect()] == [3.0]
