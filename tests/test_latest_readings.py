@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from hydrospark.operators import observations
+from hydrospark.plans.observations import observation_ingest
 
 
 def test_more_readings_make_more_tasks(spark, monkeypatch):
@@ -12,3 +13,12 @@ def test_more_readings_make_more_tasks(spark, monkeypatch):
     out = observations.latest_readings(df)
     assert out.rdd.getNumPartitions() == 20
     assert sorted(r.value for r in out.collect()) == [float(i) for i in range(100, 200)]
+
+
+def test_ingest_deals_out_whole_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(observations, "TASK_ROWS", 10)
+    df = spark.range(200).selectExpr("id AS arrival_id", "concat('s', id) AS site_id", "timestamp_seconds(id) AS datetime", "'00065' AS parameter_code",
+                                     "double(id) AS value", "'ft' AS unit", "'A' AS qualifiers", "timestamp_seconds(id) AS received_at")
+    df.write.parquet(f"{tmp_path}/readings.parquet")
+    out = observation_ingest(spark, str(tmp_path))
+    assert out.rdd.getNumPartitions() == 20 and out.count() == 200
