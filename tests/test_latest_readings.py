@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from hydrospark.operators import observations
-from hydrospark.plans.observations import observation_ingest
+from hydrospark.plans.observations import delivery_counts, observation_ingest
 
 
 def test_more_readings_make_more_tasks(spark, monkeypatch):
@@ -22,3 +24,13 @@ def test_ingest_deals_out_whole_readings(spark, tmp_path, monkeypatch):
     df.write.parquet(f"{tmp_path}/readings.parquet")
     out = observation_ingest(spark, str(tmp_path))
     assert out.rdd.getNumPartitions() == 20 and out.count() == 200
+
+
+def test_deliveries_are_counted_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(observations, "TASK_ROWS", 10)
+    df = spark.range(200).selectExpr("id div 2 AS arrival_id", "concat('s', id div 4) AS site_id", "timestamp_seconds(0) AS datetime", "'00065' AS parameter_code",
+                                     "double(id) AS value", "'ft' AS unit", "'A' AS qualifiers", "timestamp_seconds(id) AS received_at")
+    df.write.parquet(f"{tmp_path}/readings.parquet")
+    out = delivery_counts(spark, str(tmp_path))
+    assert [tuple(r) for r in out.collect()] == [(200, 100, 50, 50)]
+    assert re.search(r"RepartitionByExpression \[.*\], 20\b", out._jdf.queryExecution().optimizedPlan().toString())
