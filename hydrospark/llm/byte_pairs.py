@@ -1,16 +1,16 @@
-"""Byte-level BPE: ranked merges as a fold over each distinct word's bytes, and decoding by joining token bytes."""
+"""Byte-level BPE: ranked merges within each distinct word's bytes, and decoding by joining token bytes."""
 
 from __future__ import annotations
 
 import hashlib
-import json
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.llm.stored import stored
@@ -22,71 +22,34 @@ HELD_WORDS, HELD_LENGTH = 1 << 19, 64
 #: Distinct words that one task counts in memory before it hands them on.
 WORDS_AT_ONCE = 1 << 18
 
-#: Above this many tokens, a step of the fold merges every occurrence of its pair through a text replacement.
-LONG_WORD = 64
 
-_BUCKETS = 1 << 16
-_SHIFT = 1 << 32
+def merged_ids(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of one word: of all adjacent tokens that form a token together, those with the lowest rank join
+    first, and the first of them on ties.
 
-
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` worked out once."""
-    return F.transform(F.array(value), use)[0]
-
-
-def merge_ranks(ranks: dict[bytes, int]) -> Callable[[Column, Column], Column]:
-    """A lookup of the rank that two adjacent tokens have when joined, in a literal map; null if they don't join.
-
-    Spark searches a map from its start, so the literal is an array of small maps, chosen by the remainder of the key.
+    A heap holds the pairs, so a long word takes little more time for each byte than a short one.
     """
-    n = max(ranks.values()) + 1
-    buckets: list[dict[int, int]] = [{} for _ in range(_BUCKETS)]
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                key = left * n + right
-                buckets[key % _BUCKETS][key] = rank
-    table = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,bigint>>")
-
-    def joined(left: Column, right: Column) -> Column:
-        key = left.cast("bigint") * n + right
-        return table[(key % _BUCKETS).cast("int")][key.cast("string")]
-
-    return joined
-
-
-def merged_ids(word: Column, joined: Callable[[Column, Column], Column]) -> Column:
-    """The token ids of one word, given as the ids of its single bytes.
-
-    Each step of the fold joins the adjacent tokens that have the lowest rank together, the first of them on ties.
-    A -1 at the end says that nothing is left to join.
-    """
-    def join_at(tokens: Column, low: Column) -> Column:
-        at, rank = (low % _SHIFT).cast("int"), F.shiftright(low, 32).cast("int")
-
-        def everywhere(pair: Column) -> Column:
-            text = F.concat(F.lit("<"), F.array_join(tokens.cast("array<string>"), "><"), F.lit(">"))
-            text = F.replace(text, pair, F.concat(F.lit("<"), rank.cast("string"), F.lit(">")))
-            return F.split(F.btrim(text, F.lit("<>")), "><").cast("array<int>")
-
-        once = F.concat(F.slice(tokens, 1, at), F.array(rank), F.slice(tokens, at + 3, F.size(tokens)))
-        pair = F.concat(F.lit("<"), tokens[at].cast("string"), F.lit("><"), tokens[at + 1].cast("string"), F.lit(">"))
-        return F.when(F.size(tokens) > LONG_WORD, everywhere(pair)).otherwise(once)
-
-    def step(tokens: Column, _: Column) -> Column:
-        pairs = F.transform(F.slice(tokens, 2, F.size(tokens)), lambda right, i: joined(tokens[i], right) * _SHIFT + i)
-        return F.when(F.element_at(tokens, -1) < 0, tokens).otherwise(_bound(
-            F.array_min(pairs), lambda low: F.when(low.isNull(), F.concat(tokens, F.array(F.lit(-1)))).otherwise(join_at(tokens, low))))
-
-    return F.array_remove(F.aggregate(F.array_repeat(F.lit(0), F.size(word) - 1), word, step), -1)
-
-
-def _byte_ids(words: list[str], ranks: dict[bytes, int]) -> pa.Array:
-    """Each word as the token ids of its single bytes."""
-    of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-    coded = [w.encode() for w in words]
-    return list_array(of_byte[np.frombuffer(b"".join(coded), np.uint8)], np.cumsum([0, *map(len, coded)]), pa.int32())
+    if word in ranks:
+        return [ranks[word]]
+    n = len(word)
+    # Tokens by their first byte: where the next one begins, and the one before. -1: no token begins here.
+    after, before = [*range(1, n + 1), -1], [*range(-1, n)]
+    pairs = [(ranks[word[i:i + 2]], i, i + 2) for i in range(n - 1) if word[i:i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = after[start]
+        if middle < 0 or after[middle] != end:
+            continue  # one of the two has joined another token since
+        after[start], after[middle], before[end] = end, -1, start
+        for left, right in ((before[start], end), (start, after[end])):
+            if left >= 0 and right >= 0 and (joined := word[left:right]) in ranks:
+                heappush(pairs, (ranks[joined], left, right))
+    return [ranks[word[i:after[i]]] for i in range(n) if after[i] > 0]
+
+
+def _id_lists(words: Iterable[str], ranks: dict[bytes, int]) -> pa.ListArray:
+    return pa.array([merged_ids(w.encode(), ranks) for w in words], pa.list_(pa.int32()))
 
 
 def _word_counts(pattern: str):
@@ -113,78 +76,39 @@ def _gather(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray
     return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)]
 
 
-def _known_ids(pattern: str, held: pa.Table, ranks: dict[bytes, int]):
-    """Ids of each text, where a word that isn't held leaves -1, -2, ... for its place in the list ``others``."""
+def _encoder(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of doc_id and text to doc_id and ids, which holds the ids of the frequent words of ``docs``."""
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("word"), _id_lists(batch.column("word").to_pylist(), ranks)], names=["word", "ids"])
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = docs.select("text").mapInArrow(_word_counts(pattern), "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = counts.where((F.col("n") > 1) & (F.length("word") <= HELD_LENGTH)).orderBy(F.desc("n"), "word").limit(HELD_WORDS)
+    parts = docs.sparkSession.sparkContext.defaultParallelism
+    held = stored(frequent.select("word"), "frequent-words").repartition(parts).mapInArrow(encode_words, "word string, ids array<int>").toArrow()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = regex.compile(pattern)
-        tokens = {t: ranks[t] for t in ranks if t.decode("utf-8", "ignore").encode() == t}  # others are parts of characters
         ids = held.column("ids").combine_chunks()
-        # A word that is a token stays whole, so tokens come after the held words and replace them.
-        flat = np.concatenate([ids.flatten().to_numpy(), np.fromiter(tokens.values(), np.int32)])
-        size = np.concatenate([ids.value_lengths().to_numpy(), np.ones(len(tokens), np.int32)])
-        start = np.cumsum(size) - size
+        held_ids, held_size = ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
         known = {w: k for k, w in enumerate(held.column("word").to_pylist())}
-        known |= {token.decode(): k for k, token in enumerate(tokens, len(held))}
         for batch in slices(batches, "text"):
-            found, others, count, cuts = [], [], [], []
+            found, cuts, others = [], [0], {}
             for text in batch.column("text").to_pylist():
                 cut = words.findall(text or "")
                 at = list(map(known.get, cut))
-                new: dict[str, int] = {}
                 if None in at:
-                    at = [new.setdefault(cut[k], -len(new) - 1) if x is None else x for k, x in enumerate(at)]
+                    at = [others.setdefault(cut[k], len(known) + len(others)) if x is None else x for k, x in enumerate(at)]
                 found += at
-                others += new
-                cuts.append(len(cut))
-                count.append(len(new))
+                cuts.append(len(found))
+            new = _id_lists(others, ranks)
+            flat, size = np.concatenate([held_ids, new.flatten().to_numpy()]), np.concatenate([held_size, new.value_lengths().to_numpy()])
             word = np.array(found, np.int64)
-            length = np.where(word < 0, 1, size[word])
-            out = np.repeat(word, length)
-            out[out >= 0] = _gather(flat, start[word[word >= 0]], length[word >= 0])
-            edges = np.concatenate([[0], np.cumsum(length)])[np.cumsum([0, *cuts])]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), list_array(out, edges, pa.int32()),
-                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *count]), pa.int32()), _byte_ids(others, ranks))], names=["doc_id", "ids", "others"])
-
-    return look_up
+            edges = np.concatenate([[0], np.cumsum(size[word])])[cuts]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), list_array(_gather(flat, (np.cumsum(size) - size)[word], size[word]), edges, pa.int32())],
+                                             names=["doc_id", "ids"])
 
-
-def _filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the ids of the other words in their places."""
-    for batch in batches:
-        ids, others = batch.column("ids"), batch.column("others")
-        flat, edges = ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-        words = others.flatten()
-        if len(words):
-            size = words.value_lengths().to_numpy()
-            row = np.repeat(np.arange(len(ids)), np.diff(edges))
-            first = np.concatenate([[0], np.cumsum(others.value_lengths().to_numpy())])
-            gap = flat < 0
-            word = first[row[gap]] - flat[gap] - 1
-            length = np.ones(len(flat), np.int64)
-            length[gap] = size[word]
-            out = np.repeat(flat, length)
-            out[out < 0] = _gather(words.flatten().to_numpy(), (np.cumsum(size) - size)[word], size[word])
-            flat, edges = out, np.concatenate([[0], np.cumsum(length)])[edges]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), list_array(flat, edges, pa.int32())], names=["doc_id", "ids"])
-
-
-def _encoded_words(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
-    """Ids of each text's frequent words, with gaps for the ids of its other words, which are encoded in ``others``."""
-    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("word"), _byte_ids(batch.column("word").to_pylist(), ranks)], names=["word", "ids"])
-
-    joined = merge_ranks(ranks)
-    counts = docs.select("text").mapInArrow(_word_counts(pattern), "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counts.where((F.col("n") > 1) & (F.length("word") <= HELD_LENGTH)).orderBy(F.desc("n"), "word").limit(HELD_WORDS)
-    parts = docs.sparkSession.sparkContext.defaultParallelism
-    held = (stored(frequent.select("word"), "frequent-words").repartition(4 * parts).mapInArrow(as_bytes, "word string, ids array<int>")
-            .select("word", merged_ids(F.col("ids"), joined).alias("ids")).toArrow())
-    return (docs.select("doc_id", "text")
-            .mapInArrow(_known_ids(pattern, held, ranks), "doc_id bigint, ids array<int>, others array<array<int>>")
-            .withColumn("others", F.transform("others", lambda word: merged_ids(word, joined))))
+    return encode
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -197,7 +121,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     Words that occur more than once are counted over all texts, and the ``HELD_WORDS`` most frequent are encoded once
     and held by every task. A document's other words are encoded where they are, so texts are never shuffled.
     """
-    return _encoded_words(docs, ranks, pattern).mapInArrow(_filled, "doc_id bigint, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(_encoder(docs, ranks, pattern), "doc_id bigint, ids array<int>")
 
 
 def _token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
@@ -234,8 +158,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded bytes of all ``documents``."""
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    words = _encoded_words(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks, SPLIT_PATTERN)
-    decode = _decoded(ranks)
-    # Stored in between, so that a task never runs two Python workers at once.
-    return stored(words, "encoded-words").mapInArrow(lambda batches: _digests(decode(_filled(batches))),
-                            "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    encode, decode = _encoder(docs, ranks, SPLIT_PATTERN), _decoded(ranks)
+    # One step, so that a task never runs two Python workers at once.
+    return docs.mapInArrow(lambda batches: _digests(decode(encode(batches))), "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

@@ -40,6 +40,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks, library, mo
     assert sorted(((r.doc_id, r.ids, bytes(r.decoded)) for r in got), key=str) == sorted(want, key=str)
 
 
+def test_pairs_of_a_long_word_join_one_at_a_time(spark):
+    # "ab" and "a" join before the next "ab" does, although all "ab" have the same rank.
+    ranks = {bytes([b]): b for b in range(256)} | {b"aba": 256, b"ab": 257}
+    library = tiktoken.Encoding("small", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    [row] = encode_texts(spark.createDataFrame([(1, "ab" * 50)], "doc_id bigint, text string"), ranks).collect()
+    assert row.ids == library.encode_ordinary("ab" * 50) == [256, ord("b")] * 25
+
+
 def test_no_texts_give_no_rows(spark, ranks):
     assert encode_texts(spark.createDataFrame([], "doc_id bigint, text string"), ranks).count() == 0
 
